@@ -157,3 +157,9 @@ UNION ALL
 SELECT 'review/time', count(raw_time),
        count(*) FILTER (WHERE raw_time IS NOT NULL AND reviewed_at IS NULL) FROM typed
 """
+
+INGEST_REVIEW_DUMP_WITH_FILE_SQL = _REVIEW_FIELDS_SQL.replace(
+    "typed AS (\n  SELECT product_id,", "typed AS (\n  SELECT dump_file, product_id,") + """
+SELECT dump_file, product_id, profile_name, summary, text, user_id, score, helpfulness_agreed,
+       helpfulness_reviewed, reviewed_at FROM typed
+"""

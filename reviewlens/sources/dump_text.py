@@ -16,17 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump text files into ``(dump_file, line_no, line)``.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Text-source rows to ``(dump_file, line_no, line)``.
 
-    Lines are split at ``\\n`` only, so CRLF lines keep their ``\\r``.
-    ``dump_file`` is the file name, or the value of a ``dump_file=...``
-    partition folder when the files are laid out that way.
+    ``raw`` must come straight from a text scan, with ``value`` and
+    ``dump_file`` columns; the file metadata and row ids are taken here,
+    before anything can reorder the rows.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("dump_file") if "dump_file" in raw.columns else F.col("_metadata.file_name")
     rows = raw.select(
-        name.alias("dump_file"),
+        "dump_file",
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_range"),
         F.monotonically_increasing_id().alias("_row"),
@@ -43,6 +41,23 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
+def with_dump_file(raw: DataFrame) -> DataFrame:
+    """Name each text row's dump file: a ``dump_file=...`` partition folder, else the file name."""
+    if "dump_file" in raw.columns:
+        return raw
+    return raw.withColumn("dump_file", F.col("_metadata.file_name"))
+
+
+def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read dump text files into ``(dump_file, line_no, line)``.
+
+    Lines are split at ``\\n`` only, so CRLF lines keep their ``\\r``.
+    ``dump_file`` is the file name, or the value of a ``dump_file=...``
+    partition folder when the files are laid out that way.
+    """
+    return number_lines(with_dump_file(spark.read.option("lineSep", "\n").text(path)))
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as one ``value`` string per line, parsed later with a fixed schema."""
     return spark.read.text(path)
