@@ -122,23 +122,31 @@ def category_top_level_counts(spark, tables_dir):
 def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploration job as one labelled long table.
 
-    The titled join is persisted once and feeds every summary (score
+    The titled join is computed once and persisted in a narrow form: the
+    columns the summaries read plus a flag for rows complete in all ten
+    columns, so the wide review text is never cached. Every summary (score
     distribution and frequencies, helpfulness frequency, correlation, year
-    counts, top reviewers and top products); each summary's rows become
-    ``(summary, key, value)`` records so that one DataFrame carries the lot.
+    counts, top reviewers and top products) reads it; each summary's rows
+    become ``(summary, key, value)`` records.
     """
     from pyspark.sql import functions as F
 
-    titled = _titled(spark, tables_dir).persist()
-    cells = explore.score_helpfulness_counts(titled).persist()
+    from reviewlens.operators.explore import TITLED_COLUMNS
+
+    titled = _titled(spark, tables_dir)
+    narrow = titled.select(
+        "product_id", "user_id", "score", "helpfulness_agreed", "reviewed_at", "title",
+        F.coalesce(_complete_flag(titled.select(*TITLED_COLUMNS)), F.lit(False)).alias("_complete")).persist()
+    complete = narrow.where("_complete").drop("_complete")
+    cells = explore.score_helpfulness_counts(narrow).persist()
     parts = {
-        "score_distribution": (explore.score_distribution(titled), ["score"], "count"),
+        "score_distribution": (explore.score_distribution(complete), ["score"], "count"),
         "score_frequency": (explore.score_frequency(cells), ["score"], "count"),
         "helpfulness_frequency": (explore.helpfulness_frequency(cells), ["helpfulness_agreed"], "count"),
         "score_helpfulness_correlation": (explore.score_helpfulness_correlation(cells), ["n_cells"], "r"),
-        "score_year_counts": (explore.score_year_counts(titled), ["score", "year"], "count"),
-        "top_reviewers": (explore.top_reviewers(titled), ["rank", "user_id"], "count"),
-        "top_products": (explore.top_products(titled), ["rank", "product_id", "title"], "count"),
+        "score_year_counts": (explore.score_year_counts(complete), ["score", "year"], "count"),
+        "top_reviewers": (explore.top_reviewers(narrow), ["rank", "user_id"], "count"),
+        "top_products": (explore.top_products(complete), ["rank", "product_id", "title"], "count"),
     }
     out = None
     for name, (df, keys, value) in parts.items():
@@ -147,3 +155,16 @@ def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col(value).cast("double").alias("value"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _complete_flag(df: DataFrame):
+    from pyspark.sql import functions as F
+
+    flag = F.lit(True)
+    types = dict(df.dtypes)
+    for c in df.columns:
+        term = F.col(c).isNotNull()
+        if types[c] in ("float", "double"):
+            term = term & ~F.isnan(F.col(c))
+        flag = flag & term
+    return flag
