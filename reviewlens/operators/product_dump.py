@@ -263,3 +263,39 @@ SELECT 'missing_asin', count(*) FROM (
   SELECT dump_file, record FROM c GROUP BY ALL
   HAVING count(*) FILTER (WHERE kind = 'attr' AND substr(s, 1, colon - 1) = 'ASIN') = 0)
 """
+
+_PRODUCT_ROWS_SQL = _PRODUCT_LINES_SQL + r"""
+, rec AS (SELECT DISTINCT dump_file, record FROM c),
+a AS (
+  SELECT dump_file, record,
+         max(value) FILTER (WHERE key = 'ASIN') AS product_id,
+         max(value) FILTER (WHERE key = 'group') AS product_group,
+         max(value) FILTER (WHERE key = 'salesrank') AS salesrank,
+         max(value) FILTER (WHERE key = 'title') AS title
+  FROM attrs GROUP BY ALL),
+lists AS (
+  SELECT dump_file, record,
+    list(s ORDER BY line_no) FILTER (WHERE kind = 'path') AS categories,
+    list(struct_pack(customer_id := tokens[3],
+      rating := CASE WHEN regexp_matches(tokens[5], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(tokens[5] AS BIGINT) END,
+      votes := CASE WHEN regexp_matches(tokens[7], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(tokens[7] AS BIGINT) END,
+      helpful := CASE WHEN regexp_matches(tokens[9], '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(tokens[9] AS BIGINT) END)
+      ORDER BY line_no) FILTER (WHERE kind = 'review') AS reviews,
+    arg_max(tokens[3:], line_no) FILTER (WHERE kind = 'similar') AS similar_items
+  FROM c GROUP BY ALL),
+p AS (
+  SELECT rec.dump_file, a.product_id,
+    CASE WHEN len(lists.categories) > 0 THEN lists.categories END AS categories, a.product_group,
+    CASE WHEN len(lists.reviews) > 0 THEN lists.reviews END AS reviews,
+    CASE WHEN regexp_matches(a.salesrank, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(a.salesrank) AS BIGINT) END AS sales_rank,
+    lists.similar_items, a.title
+  FROM rec LEFT JOIN a USING (dump_file, record) LEFT JOIN lists USING (dump_file, record))
+"""
+
+INGEST_PRODUCT_DUMP_SQL = _PRODUCT_ROWS_SQL + """
+SELECT product_id, categories, product_group, reviews, sales_rank, similar_items, title FROM p
+"""
+
+INGEST_PRODUCT_DUMP_WITH_FILE_SQL = _PRODUCT_ROWS_SQL + """
+SELECT dump_file, product_id, categories, product_group, reviews, sales_rank, similar_items, title FROM p
+"""
