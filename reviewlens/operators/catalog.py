@@ -53,6 +53,15 @@ def category_top_level_counts(products: DataFrame) -> DataFrame:
                  F.countDistinct("product_id").alias("products")))
 
 
+def category_depth_counts(products: DataFrame) -> DataFrame:
+    """Category paths and products per top-level category and path depth
+    (the number of pipe-separated levels)."""
+    paths = products.select("product_id", F.explode("categories").alias("path"))
+    depth = (F.length("path") - F.length(F.regexp_replace("path", r"\|", ""))).cast("int")
+    return (paths.groupBy(top_level_category(F.col("path")).alias("top_level"), depth.alias("depth"))
+            .agg(F.count(F.lit(1)).alias("paths"), F.countDistinct("product_id").alias("products")))
+
+
 def duplicate_title_products(products: DataFrame) -> DataFrame:
     """Titles held by two or more distinct product ids, with those ids sorted."""
     pairs = products.where(F.col("title").isNotNull()).select("title", "product_id").distinct()
@@ -101,3 +110,12 @@ WITH pairs AS (SELECT DISTINCT title, product_id FROM product_catalog WHERE titl
 SELECT title, count(*) AS product_count, list_sort(list(product_id)) AS product_ids
 FROM pairs GROUP BY title HAVING count(*) >= 2
 """
+
+CATEGORY_DEPTH_COUNTS_SQL = """
+WITH paths AS (SELECT product_id, unnest(categories) AS path FROM product_catalog
+               WHERE categories IS NOT NULL)
+SELECT split_part(substr(path, strpos(path, '|') + 1), '|', 1) AS top_level,
+       CAST(length(path) - length(replace(path, '|', '')) AS INTEGER) AS depth,
+       count(*) AS paths, count(DISTINCT product_id) AS products
+FROM paths GROUP BY 1, 2
+"""

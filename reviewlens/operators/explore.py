@@ -118,6 +118,25 @@ def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None,
     return _ranked(df, order, n, position)
 
 
+def helpfulness_ratio_by_score(titled: DataFrame) -> DataFrame:
+    """Helpful-vote share per score over titled reviews that received votes.
+
+    Rows need a score (not NaN), a helpful count and at least one vote. Per
+    score: reviews, vote sums, the pooled ratio (agreed / reviewed over all
+    votes) and the mean of per-review ratios.
+    """
+    voted = titled.where(F.col("score").isNotNull() & ~F.isnan("score")
+                         & F.col("helpfulness_agreed").isNotNull()
+                         & (F.col("helpfulness_reviewed") > 0))
+    agreed = F.col("helpfulness_agreed").cast("bigint")
+    reviewed = F.col("helpfulness_reviewed").cast("bigint")
+    return voted.groupBy("score").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum(agreed).alias("agreed_sum"),
+        F.sum(reviewed).alias("reviewed_sum"),
+        (F.sum(agreed) / F.sum(reviewed)).alias("pooled_ratio"),
+        F.avg(agreed / reviewed).alias("mean_ratio"))
+
+
 def score_stddev(test: DataFrame) -> DataFrame:
     return test.agg(F.count(F.lit(1)).alias("n_test"),
                     F.stddev_samp(F.col("score").cast("double")).alias("score_stddev"))
@@ -208,3 +227,14 @@ SELECT CAST(row_number() OVER (ORDER BY product_id NULLS FIRST, profile_name NUL
        helpfulness_reviewed, reviewed_at AT TIME ZONE 'UTC' AS reviewed_at
 FROM movie_reviews ORDER BY position LIMIT 20
 """
+
+HELPFULNESS_RATIO_BY_SCORE_SQL = TITLED_ROWS_SQL + """
+SELECT score, count(*) AS reviews, CAST(sum(helpfulness_agreed) AS BIGINT) AS agreed_sum,
+       CAST(sum(helpfulness_reviewed) AS BIGINT) AS reviewed_sum,
+       sum(helpfulness_agreed) / sum(helpfulness_reviewed) AS pooled_ratio,
+       avg(helpfulness_agreed / helpfulness_reviewed) AS mean_ratio
+FROM titled
+WHERE score IS NOT NULL AND NOT isnan(score) AND helpfulness_agreed IS NOT NULL
+  AND helpfulness_reviewed > 0
+GROUP BY score
+"""

@@ -119,6 +119,14 @@ def category_top_level_counts(spark, tables_dir):
     return cat.category_top_level_counts(tables.products(spark, tables_dir))
 
 
+def helpfulness_ratio_by_score(spark, tables_dir):
+    return explore.helpfulness_ratio_by_score(_titled(spark, tables_dir))
+
+
+def category_depth_counts(spark, tables_dir):
+    return cat.category_depth_counts(tables.products(spark, tables_dir))
+
+
 def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploration job as one labelled long table.
 

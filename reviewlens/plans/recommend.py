@@ -121,3 +121,20 @@ def als_cold_start_policy_rmse(spark, tables_dir):
     _, predictions, _ = als.evaluate(split)
     mean, _ = features.train_statistics(split)
     return als.cold_start_policies(predictions, mean)
+
+
+def als_rank_sweep(spark, tables_dir, ranks=(5, 10, 20)):
+    """Test error of ALS at several ranks on the hash split, with the
+    regularization chosen by the rank-10 tuning and cold rows scored as 0."""
+    split = _split(spark, tables_dir)
+    train = split.where(F.col("side") == "train")
+    test = split.where(F.col("side") == "test")
+    reg = als.best_reg(als.tune_als(train))
+    rows = []
+    for rank in ranks:
+        preds = als.predict_test(als.fit_als(train, rank=rank, reg=reg), train, test)
+        err = F.pow(F.col("prediction_filled").cast("double") - F.col("score").cast("double"), 2)
+        r = preds.agg(F.sqrt(F.avg(err)).alias("a"),
+                      F.sqrt(F.avg(F.when(~F.col("cold"), err))).alias("w")).first()
+        rows.append((rank, float(reg), r["a"], r["w"]))
+    return spark.createDataFrame(rows, "rank INT, reg_param DOUBLE, test_rmse DOUBLE, test_rmse_warm DOUBLE")

@@ -37,6 +37,8 @@ CASES = [
     ("embedded_review_rating_counts", catalog.EMBEDDED_REVIEW_RATING_COUNTS_SQL),
     ("similar_items_in_catalog", catalog.SIMILAR_ITEMS_IN_CATALOG_SQL),
     ("category_top_level_counts", catalog.CATEGORY_TOP_LEVEL_COUNTS_SQL),
+    ("category_depth_counts", catalog.CATEGORY_DEPTH_COUNTS_SQL),
+    ("helpfulness_ratio_by_score", explore.HELPFULNESS_RATIO_BY_SCORE_SQL),
 ]
 
 
