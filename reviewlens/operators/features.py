@@ -86,14 +86,16 @@ def exact_split(df: DataFrame, test_size: float = 0.4, seed: int = 42,
 
     Rows are ordered by a seeded hash of all their columns (then by the
     columns themselves), so the choice is reproducible for any partitioning;
-    rows equal in every column are interchangeable. The first rows in that
-    order are the test side. ``row_id``, when named, keeps each row's position.
+    rows equal in every column are interchangeable, which also lets a large
+    group of copies be split across tasks. The first rows in that order are
+    the test side. ``row_id``, when named, keeps each row's position.
     """
     cols = df.columns
     n = df.count()
     n_test = math.ceil(test_size * n)
     keyed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
-    ranked = global_positions(keyed, [F.col("_h")] + [F.asc_nulls_first(c) for c in cols], "_pos")
+    ranked = global_positions(keyed, [F.col("_h")] + [F.asc_nulls_first(c) for c in cols], "_pos",
+                              split_ties=True)
     out = ranked.withColumn("side", F.when(F.col("_pos") < n_test, "test").otherwise("train"))
     if row_id:
         out = out.withColumnRenamed("_pos", row_id)

@@ -18,18 +18,25 @@ _PART_BITS = 33
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, split_ties: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
-    The order should be total; rows tied on every order column get distinct
-    consecutive positions in an unspecified arrangement.
+    Rows tied on every order column get distinct consecutive positions in an
+    unspecified arrangement. With ``split_ties``, a row id joins the order, so
+    a large group of identical rows is spread over several range partitions
+    instead of landing in one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if split_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        order = list(order) + [F.col("_tie")]
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id())
               .checkpoint())
+    if split_ties:
+        tagged = tagged.drop("_tie")
     part = F.shiftright(F.col("_rid"), _PART_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
