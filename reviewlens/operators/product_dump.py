@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.arrays import last_per_key
 from reviewlens.functions.scalar import is_integer_text, parse_long, strip_non_ascii, strip_ws
 from reviewlens.operators.framing import assign_records
 from reviewlens.schemas import PRODUCT_COLUMNS
@@ -75,23 +76,16 @@ def _ordered(kind: str, value: Column) -> Column:
 def product_records(lines: DataFrame) -> DataFrame:
     """One row per product block: ``dump_file, record, id, attributes`` (map of
     the colon-rule keys, ``Total items`` and ``reviews`` excluded), ``similar_items``,
-    ``categories`` and ``reviews``."""
+    ``categories`` and ``reviews``. One aggregate per record (a single shuffle)."""
     c = classified_lines(lines)
-    attrs = (c.where((F.col("kind") == "attr") & ~F.col("key").isin(*IGNORED_KEYS))
-             .groupBy("dump_file", "record", "key")
-             .agg(F.max_by("value", "line_no").alias("value"))
-             .groupBy("dump_file", "record")
-             .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("attributes")))
+    is_attr = (F.col("kind") == "attr") & ~F.col("key").isin(*IGNORED_KEYS)
     similar = F.slice(F.col("tokens"), 3, 1 << 30)
-    rest = c.groupBy("dump_file", "record").agg(
+    return c.groupBy("dump_file", "record").agg(
         F.first("id", ignorenulls=True).alias("id"),
+        last_per_key(F.collect_list(F.when(is_attr, F.struct("line_no", "key", "value")))).alias("attributes"),
         F.max_by(similar, F.when(F.col("kind") == "similar", F.col("line_no"))).alias("similar_items"),
         _ordered("path", F.col("s")).alias("categories"),
         _ordered("review", _embedded_review(F.col("tokens"))).alias("reviews"))
-    return rest.join(attrs, ["dump_file", "record"], "left").select(
-        "dump_file", "record", "id",
-        F.coalesce(F.col("attributes"), F.create_map().cast("map<string,string>")).alias("attributes"),
-        "similar_items", "categories", "reviews")
 
 
 def type_product_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

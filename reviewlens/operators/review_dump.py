@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.arrays import last_per_key
 from reviewlens.functions.scalar import (epoch_to_timestamp, parse_float, split_helpfulness,
                                          strip_non_ascii, strip_ws)
 from reviewlens.operators.framing import assign_records
@@ -75,10 +76,8 @@ def ingest_review_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
 def review_field_maps(lines: DataFrame) -> DataFrame:
     """One row per record: ``fields``, every key of the record mapped to its
     last value, unknown keys included and absent keys omitted."""
-    last = (review_fields(lines).groupBy("dump_file", "record", "key")
-            .agg(F.max_by("value", "line_no").alias("value")))
-    return (last.groupBy("dump_file", "record")
-            .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("fields"))
+    return (review_fields(lines).groupBy("dump_file", "record")
+            .agg(last_per_key(F.collect_list(F.struct("line_no", "key", "value"))).alias("fields"))
             .select("fields"))
 
 
