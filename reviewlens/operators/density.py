@@ -138,7 +138,7 @@ g AS (
   FROM bw, range(100) t(i) WHERE hx > 0 AND hy > 0)
 """
 
-# Reference SQL (DuckDB): brute force over every grid pair and point.
+# Check SQL (DuckDB): the expected result: brute force over every grid pair and point.
 JOINT_DENSITY_SQL = _DENSITY_INPUTS_SQL + """
 SELECT CAST(gi.i AS INTEGER) AS i, CAST(gj.i AS INTEGER) AS j, gi.gx AS score, gj.gy AS helpfulness_agreed,
        sum(exp(-0.5 * pow((gi.gx - p.x) / gi.hx, 2)) * exp(-0.5 * pow((gj.gy - p.y) / gi.hy, 2)))

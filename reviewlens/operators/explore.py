@@ -142,7 +142,7 @@ def score_stddev(test: DataFrame) -> DataFrame:
                     F.stddev_samp(F.col("score").cast("double")).alias("score_stddev"))
 
 
-# Reference SQL (DuckDB) for the summaries above, over views named after the tables.
+# Check SQL (DuckDB): the expected result for the summaries above, over views named after the tables.
 TITLED_ROWS_SQL = """
 WITH titled AS (
   SELECT r.product_id, r.profile_name, r.summary, r.text, r.user_id, r.score,

@@ -75,7 +75,7 @@ def frame_records(lines: DataFrame, first_key: str) -> DataFrame:
                     F.transform("_l", lambda x: x["text"]).alias("lines")))
 
 
-# Reference SQL (DuckDB) for framing, with the per-file window that is fine at test scale.
+# Check SQL (DuckDB): the expected result for framing, with the per-file window that is fine at test scale.
 FRAME_RECORDS_SQL_TEMPLATE = r"""
 WITH l AS (
   SELECT dump_file, line_no, regexp_replace(line, '\r$', '') AS text FROM {table}),

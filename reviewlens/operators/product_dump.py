@@ -183,7 +183,7 @@ def product_dump_validation(lines: DataFrame) -> DataFrame:
                                             F.col("missing_asin").alias("count")))
 
 
-# Reference SQL (DuckDB) for the product dump, with a per-file window.
+# Check SQL (DuckDB): the expected result for the product dump, with a per-file window.
 _PRODUCT_LINES_SQL = r"""
 WITH l AS (
   SELECT dump_file, line_no, regexp_replace(line, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS s

@@ -100,7 +100,7 @@ def review_type_failures(lines: DataFrame) -> DataFrame:
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-# Reference SQL (DuckDB) for the review dump, with a per-file window.
+# Check SQL (DuckDB): the expected result for the review dump, with a per-file window.
 _REVIEW_FIELDS_SQL = r"""
 WITH l AS (
   SELECT dump_file, line_no, regexp_replace(line, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS s

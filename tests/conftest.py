@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the table folders and a DuckDB
-runner for the reference SQL kept beside the operators."""
+runner for the check SQL kept beside the operators."""
 
 from __future__ import annotations
 

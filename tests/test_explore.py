@@ -1,4 +1,4 @@
-"""Exploration summaries against their reference SQL, plus null-rule and
+"""Exploration summaries against their check SQL, plus null-rule and
 tie-breaking cases on rows built here."""
 
 from __future__ import annotations
@@ -43,12 +43,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_check_sql(spark, sf001, name, sql):
     assert_same(getattr(exploration, name)(spark, sf001), duck(sf001, sql))
 
 
 @pytest.mark.parametrize("name,sql", CASES[:12], ids=[c[0] for c in CASES[:12]])
-def test_matches_reference_sql_on_odd_rows(spark, name, sql):
+def test_matches_check_sql_on_odd_rows(spark, name, sql):
     from tests.conftest import data_dir
     odd = data_dir("odd")
     assert_same(getattr(exploration, name)(spark, odd), duck(odd, sql))

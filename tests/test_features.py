@@ -1,4 +1,4 @@
-"""Features, indices and splits against reference SQL, plus split properties."""
+"""Features, indices and splits against their check SQL, plus split properties."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_check_sql(spark, sf001, name, sql):
     assert_same(getattr(recommend, name)(spark, sf001), duck(sf001, sql))
 
 

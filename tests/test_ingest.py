@@ -1,4 +1,4 @@
-"""Dump framing and parsing: reference SQL, edge cases from rows built here,
+"""Dump framing and parsing: check SQL, edge cases from rows built here,
 and exact round trips through text files of any split size."""
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, name, sql):
+def test_matches_check_sql(spark, folder, name, sql):
     d = data_dir(folder)
     assert_same(getattr(ingest, name)(spark, d), duck(d, sql))
 

@@ -42,7 +42,7 @@ def test_cold_rows_are_flagged_and_filled(spark, sf001):
     assert np.isfinite(pdf.loc[~pdf["cold"], "prediction"]).all()
 
 
-def test_fixed_factor_predictions_match_reference_sql(spark, sf001):
+def test_fixed_factor_predictions_match_check_sql(spark, sf001):
     got = factorization.fm_fixed_factor_predictions(spark, sf001)
     assert_same(got, duck(sf001, features.FM_FIXED_FACTOR_PREDICTIONS_SQL))
 

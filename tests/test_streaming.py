@@ -1,4 +1,4 @@
-"""Streaming jobs: files arrive in rounds with the query stopped in between,
+"""Streaming jobs: files arrive in batches with the query stopped in between,
 and the result must equal the batch job over all files."""
 
 from __future__ import annotations
