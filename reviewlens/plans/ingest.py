@@ -21,6 +21,12 @@ def _product_lines(spark, tables_dir):
 
 # Jobs over dump text files and JSON-lines files.
 
+def read_text_records(spark: SparkSession, path: str, first_key: str) -> DataFrame:
+    """Frame dump text files into multi-line records that begin at lines whose
+    left-trimmed text starts with ``first_key``; identical for any file split."""
+    return framing.frame_records(dump_text.read_dump_lines(spark, path), first_key)
+
+
 def ingest_review_dump_files(spark: SparkSession, dump_path: str, table_path: str) -> DataFrame:
     """Parse review dump text files (plain or gzip, LF or CRLF) into the typed
     review table and save it as Parquet at ``table_path``, overwriting."""
