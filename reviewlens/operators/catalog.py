@@ -62,6 +62,22 @@ def category_depth_counts(products: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("paths"), F.countDistinct("product_id").alias("products")))
 
 
+def reviewer_catalog_overlap(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product group: embedded catalog reviews written by customers who
+    also wrote movie reviews, and the number of such customers.
+
+    A left semi join of embedded reviews against the distinct reviewer ids,
+    then one grouped count.
+    """
+    reviewers = reviews.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("customer_id")).distinct()
+    embedded = products.select("product_group", F.explode("reviews").alias("r")).select(
+        "product_group", F.col("r.customer_id").alias("customer_id"))
+    return (embedded.join(reviewers, "customer_id", "left_semi")
+            .groupBy("product_group")
+            .agg(F.countDistinct("customer_id").alias("reviewers"),
+                 F.count(F.lit(1)).alias("embedded_reviews")))
+
+
 def duplicate_title_products(products: DataFrame) -> DataFrame:
     """Titles held by two or more distinct product ids, with those ids sorted."""
     pairs = products.where(F.col("title").isNotNull()).select("title", "product_id").distinct()
@@ -119,3 +135,11 @@ SELECT split_part(substr(path, strpos(path, '|') + 1), '|', 1) AS top_level,
        count(*) AS paths, count(DISTINCT product_id) AS products
 FROM paths GROUP BY 1, 2
 """
+
+REVIEWER_CATALOG_OVERLAP_SQL = """
+WITH e AS (SELECT product_group, unnest(reviews).customer_id AS customer_id FROM product_catalog
+           WHERE reviews IS NOT NULL)
+SELECT product_group, count(DISTINCT customer_id) AS reviewers, count(*) AS embedded_reviews
+FROM e WHERE customer_id IN (SELECT user_id FROM movie_reviews WHERE user_id IS NOT NULL)
+GROUP BY product_group
+"""

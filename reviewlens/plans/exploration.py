@@ -127,6 +127,10 @@ def category_depth_counts(spark, tables_dir):
     return cat.category_depth_counts(tables.products(spark, tables_dir))
 
 
+def reviewer_catalog_overlap(spark, tables_dir):
+    return cat.reviewer_catalog_overlap(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
+
+
 def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploration job as one labelled long table.
 

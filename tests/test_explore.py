@@ -39,6 +39,7 @@ CASES = [
     ("category_top_level_counts", catalog.CATEGORY_TOP_LEVEL_COUNTS_SQL),
     ("category_depth_counts", catalog.CATEGORY_DEPTH_COUNTS_SQL),
     ("helpfulness_ratio_by_score", explore.HELPFULNESS_RATIO_BY_SCORE_SQL),
+    ("reviewer_catalog_overlap", catalog.REVIEWER_CATALOG_OVERLAP_SQL),
 ]
 
 
