@@ -180,3 +180,9 @@ def test_prepare_tables(spark, tmp_path, sf001):
     assert rows["P1"]["categories"] is None and rows["P1"]["sales_rank"] == 12
     assert rows["P1"]["similar_items"] == []
     assert [tuple(r) for r in rows["P2"]["reviews"]] == [("C", 5, None, 1)]
+
+
+def test_staged_products_type_back_to_the_parsed_table(spark, sf001):
+    lines = tables.read_table(spark, sf001, "product_dump_lines")
+    staged = product_dump.staged_product_json(product_dump.product_staging_records(lines))
+    assert_same(prepare.prepare_products(staged), product_dump.ingest_product_lines(lines).toPandas())

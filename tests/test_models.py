@@ -128,3 +128,36 @@ def test_sampler_resumes_exactly_and_ignores_partitioning(spark, small_design):
     assert all(len(x) == 2 for x in trace["lambda_v"])
     n_test = split.where("side = 'test'").count()
     assert whole.predictions().count() == n_test == math.ceil(0.4 * split.count())
+
+
+def test_gradient_fit_beats_the_constant_predictor(spark, sf001):
+    split = factorization.fm_split(spark, sf001).persist()
+    design = build_design(split, factorization.BASE_FIELDS, F.col("score"))
+    coef = fit_gradient_fm(design)
+    bias = coef.where("feature = '(bias)'").first()["w"]
+    factors = (coef.where("feature <> '(bias)'")
+               .join(design.vocabulary.select("feature", "feature_index"), "feature")
+               .select("feature_index", "w", "v"))
+    test = design.rows.where("side = 'test'")
+    # Features unseen in training keep their initial values; score with zero weights instead.
+    seen = factors.select("feature_index")
+    unseen = design.vocabulary.select("feature_index").join(seen, "feature_index", "left_anti").select(
+        "feature_index", F.lit(0.0).alias("w"), F.array(*[F.lit(0.0)] * 4).alias("v"))
+    scored = predict(test, factors.unionByName(unseen), design.fields, 4, bias).toPandas()
+    rmse = float(np.sqrt(((scored["prediction"] - scored["y"]) ** 2).mean()))
+    assert rmse < scored["y"].std()
+
+
+def test_sampler_beats_the_constant_predictor(spark, small_design):
+    split, design = small_design
+    fm = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-acc"), rank=2, seed=11)
+    fm.advance(5)
+    pred = fm.predictions().toPandas()
+    rmse = float(np.sqrt(((pred["prediction"] - pred["y"]) ** 2).mean()))
+    assert rmse < pred["y"].std()
+
+
+def test_als_rank_sweep_rows(spark, sf0001):
+    out = recommend.als_rank_sweep(spark, sf0001).toPandas()
+    assert list(out["rank"]) == [5, 10, 20]
+    assert np.isfinite(out["test_rmse"]).all() and (out["test_rmse"] >= 0).all()
