@@ -62,11 +62,13 @@ def repeated_review_rows(reviews: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def approx_distinct_reviewers_per_product(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_reviewers_per_product(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact review counts and HyperLogLog++ distinct reviewers per product.
 
     The sketch is mergeable, so partial aggregation keeps the shuffle at one
-    small sketch per product and task, however skewed the product is.
+    small sketch per product and task, however skewed the product is. A 2%
+    relative standard deviation (4,096 registers per product) keeps the mean
+    error well under 5% and nearly every product within 15%.
     """
     return (reviews.where(F.col("product_id").isNotNull())
             .groupBy("product_id")
