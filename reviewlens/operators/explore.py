@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.scalar import review_year
+from reviewlens.functions.scalar import review_year, strip_ws
 
 TITLED_COLUMNS = ["product_id", "profile_name", "summary", "text", "user_id", "score",
                   "helpfulness_agreed", "helpfulness_reviewed", "reviewed_at", "title"]
@@ -137,6 +137,21 @@ def helpfulness_ratio_by_score(titled: DataFrame) -> DataFrame:
         F.avg(agreed / reviewed).alias("mean_ratio"))
 
 
+def review_length_by_score(titled: DataFrame) -> DataFrame:
+    """Review text length per score over titled reviews with a score and a text.
+
+    Characters count code points of the raw text; words are runs of
+    non-white-space characters (``<br />`` tags included, as written).
+    """
+    rows = titled.where(F.col("score").isNotNull() & ~F.isnan("score") & F.col("text").isNotNull())
+    body = strip_ws(F.col("text"))
+    words = F.when(body == "", F.lit(0)).otherwise(F.size(F.split(body, r"[ \t\n\x0B\f\r]+")))
+    return rows.groupBy("score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.length("text").cast("double")).alias("avg_chars"),
+        F.avg(words.cast("double")).alias("avg_words"))
+
+
 def score_stddev(test: DataFrame) -> DataFrame:
     return test.agg(F.count(F.lit(1)).alias("n_test"),
                     F.stddev_samp(F.col("score").cast("double")).alias("score_stddev"))
@@ -238,3 +253,13 @@ WHERE score IS NOT NULL AND NOT isnan(score) AND helpfulness_agreed IS NOT NULL
   AND helpfulness_reviewed > 0
 GROUP BY score
 """
+
+REVIEW_LENGTH_BY_SCORE_SQL = TITLED_ROWS_SQL + r"""
+, b AS (SELECT score, text,
+               regexp_replace(text, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS body
+        FROM titled WHERE score IS NOT NULL AND NOT isnan(score) AND text IS NOT NULL)
+SELECT score, count(*) AS reviews, avg(CAST(length(text) AS DOUBLE)) AS avg_chars,
+       avg(CAST(CASE WHEN body = '' THEN 0 ELSE len(regexp_split_to_array(body, '[ \t\n\x0B\f\r]+')) END
+                AS DOUBLE)) AS avg_words
+FROM b GROUP BY score
+"""

@@ -127,6 +127,10 @@ def category_depth_counts(spark, tables_dir):
     return cat.category_depth_counts(tables.products(spark, tables_dir))
 
 
+def review_length_by_score(spark, tables_dir):
+    return explore.review_length_by_score(_titled(spark, tables_dir))
+
+
 def reviewer_catalog_overlap(spark, tables_dir):
     return cat.reviewer_catalog_overlap(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
 
@@ -137,9 +141,10 @@ def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     The titled join is computed once and persisted in a narrow form: the
     columns the summaries read plus a flag for rows complete in all ten
     columns, so the wide review text is never cached. Every summary (score
-    distribution and frequencies, helpfulness frequency, correlation, year
-    counts, top reviewers and top products) reads it; each summary's rows
-    become ``(summary, key, value)`` records.
+    distribution and frequencies, helpfulness frequency, correlation, joint
+    and marginal densities, year counts and pivot, top reviewers and top
+    products) reads it; each summary's rows become ``(summary, key, value)``
+    records.
     """
     from pyspark.sql import functions as F
 
@@ -157,9 +162,14 @@ def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
         "helpfulness_frequency": (explore.helpfulness_frequency(cells), ["helpfulness_agreed"], "count"),
         "score_helpfulness_correlation": (explore.score_helpfulness_correlation(cells), ["n_cells"], "r"),
         "score_year_counts": (explore.score_year_counts(complete), ["score", "year"], "count"),
+        "score_helpfulness_joint_density": (density.joint_density(cells), ["i", "j"], "density"),
+        "score_helpfulness_marginal_density": (density.marginal_density(cells), ["axis", "i"], "density"),
         "top_reviewers": (explore.top_reviewers(narrow), ["rank", "user_id"], "count"),
         "top_products": (explore.top_products(complete), ["rank", "product_id", "title"], "count"),
     }
+    pivot = explore.score_year_pivot(explore.score_year_counts(complete))
+    for k in range(1, 6):
+        parts[f"score_year_pivot_score_{k}"] = (pivot, ["year"], f"score_{k}")
     out = None
     for name, (df, keys, value) in parts.items():
         part = df.select(F.lit(name).alias("summary"),

@@ -40,6 +40,7 @@ CASES = [
     ("category_depth_counts", catalog.CATEGORY_DEPTH_COUNTS_SQL),
     ("helpfulness_ratio_by_score", explore.HELPFULNESS_RATIO_BY_SCORE_SQL),
     ("reviewer_catalog_overlap", catalog.REVIEWER_CATALOG_OVERLAP_SQL),
+    ("review_length_by_score", explore.REVIEW_LENGTH_BY_SCORE_SQL),
 ]
 
 
