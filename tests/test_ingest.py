@@ -186,3 +186,34 @@ def test_staged_products_type_back_to_the_parsed_table(spark, sf001):
     lines = tables.read_table(spark, sf001, "product_dump_lines")
     staged = product_dump.staged_product_json(product_dump.product_staging_records(lines))
     assert_same(prepare.prepare_products(staged), product_dump.ingest_product_lines(lines).toPandas())
+
+
+def test_rendered_reviews_parse_back_to_their_rows(spark, tmp_path, sf001):
+    # Rows whose text survives the dump format unchanged: ASCII only and
+    # without surrounding white space (the parser strips lines).
+    reviews = tables.reviews(spark, sf001)
+    text_cols = ["product_id", "profile_name", "summary", "text", "user_id"]
+    clean = reviews.dropna()
+    for c in text_cols:
+        clean = clean.where((F.col(c) == F.regexp_replace(F.trim(F.col(c)), r"[^\x00-\x7F]", ""))
+                            & ~F.col(c).contains("\n") & ~F.col(c).contains("\r"))
+    clean = clean.where(~F.isnan("score"))
+    record = F.concat_ws("\n",
+                         F.concat(F.lit("product/productId: "), "product_id"),
+                         F.concat(F.lit("review/userId: "), "user_id"),
+                         F.concat(F.lit("review/profileName: "), "profile_name"),
+                         F.concat(F.lit("review/helpfulness: "), F.col("helpfulness_agreed").cast("string"),
+                                  F.lit("/"), F.col("helpfulness_reviewed").cast("string")),
+                         F.concat(F.lit("review/score: "), F.format_number("score", 1)),
+                         F.concat(F.lit("review/time: "), F.unix_timestamp("reviewed_at").cast("string")),
+                         F.concat(F.lit("review/summary: "), "summary"),
+                         F.concat(F.lit("review/text: "), "text"),
+                         F.lit(""))
+    clean.select(record.alias("value")).repartition(3).write.text(str(tmp_path / "dump"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        back = ingest.ingest_review_dump_files(spark, str(tmp_path / "dump"), str(tmp_path / "table"))
+        assert back.count() == clean.count()
+        assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
