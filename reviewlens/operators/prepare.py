@@ -102,3 +102,37 @@ SELECT product_id, profile_name, summary, text, user_id,
          THEN make_timestamp(TRY_CAST(trim(time) AS BIGINT) * 1000000) END AS reviewed_at
 FROM raw
 """
+
+PREPARE_PRODUCTS_TABLE_SQL = r"""
+WITH j AS (
+  SELECT value FROM product_json_lines
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND len(json_keys(value)) > 0),
+r AS (
+  SELECT value,
+    CASE WHEN json_type(value, '$.categories') = 'ARRAY'
+         THEN json_transform(value -> '$.categories', '["VARCHAR"]') END AS cats,
+    CASE WHEN json_type(value, '$.reviews') = 'ARRAY'
+         THEN json_transform(value -> '$.reviews',
+              '[{"customer_id": "VARCHAR", "rating": "VARCHAR", "votes": "VARCHAR", "helpful": "VARCHAR"}]') END AS revs
+  FROM j)
+SELECT value ->> '$.ASIN' AS product_id,
+  CASE WHEN len(cats) > 0 THEN cats END AS categories,
+  value ->> '$.group' AS product_group,
+  list_transform(revs, lambda x: struct_pack(
+    customer_id := x.customer_id,
+    rating := CASE WHEN regexp_matches(x.rating, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(x.rating) AS BIGINT)
+                   WHEN TRY_CAST(x.rating AS DOUBLE) = floor(TRY_CAST(x.rating AS DOUBLE))
+                   THEN CAST(TRY_CAST(x.rating AS DOUBLE) AS BIGINT) END,
+    votes := CASE WHEN regexp_matches(x.votes, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(x.votes) AS BIGINT)
+                  WHEN TRY_CAST(x.votes AS DOUBLE) = floor(TRY_CAST(x.votes AS DOUBLE))
+                  THEN CAST(TRY_CAST(x.votes AS DOUBLE) AS BIGINT) END,
+    helpful := CASE WHEN regexp_matches(x.helpful, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(x.helpful) AS BIGINT)
+                    WHEN TRY_CAST(x.helpful AS DOUBLE) = floor(TRY_CAST(x.helpful AS DOUBLE))
+                    THEN CAST(TRY_CAST(x.helpful AS DOUBLE) AS BIGINT) END)) AS reviews,
+  CASE WHEN regexp_matches(value ->> '$.salesrank', '^\s*[+-]?[0-9]+\s*$')
+       THEN TRY_CAST(trim(value ->> '$.salesrank') AS BIGINT) END AS sales_rank,
+  CASE WHEN json_type(value, '$.similar_items') = 'ARRAY'
+       THEN json_transform(value -> '$.similar_items', '["VARCHAR"]') END AS similar_items,
+  value ->> '$.title' AS title
+FROM r
+"""

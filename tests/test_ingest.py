@@ -169,6 +169,9 @@ def test_prepare_tables(spark, tmp_path, sf001):
     values = tables.read_table(spark, sf001, "review_json_lines")
     got = ingest.prepare_reviews_table(values, str(tmp_path / "reviews"))
     assert_same(got, duck(sf001, prepare.PREPARE_REVIEWS_TABLE_SQL))
+    products = ingest.prepare_products_table(tables.read_table(spark, sf001, "product_json_lines"),
+                                             str(tmp_path / "products"))
+    assert_same(products, duck(sf001, prepare.PREPARE_PRODUCTS_TABLE_SQL))
     made_up = spark.createDataFrame([
         ('{"id": "1", "ASIN": "P1", "categories": "0", "salesrank": "12", "similar_items": []}',),
         ('{"ASIN": "P2", "categories": ["|A[1]"], "reviews": [{"customer_id": "C", "rating": 5.0, '
