@@ -293,3 +293,18 @@ SELECT product_id, categories, product_group, reviews, sales_rank, similar_items
 INGEST_PRODUCT_DUMP_WITH_FILE_SQL = _PRODUCT_ROWS_SQL + """
 SELECT dump_file, product_id, categories, product_group, reviews, sales_rank, similar_items, title FROM p
 """
+
+STAGE_PRODUCT_DUMP_JSON_SQL = _PRODUCT_ROWS_SQL + """
+, am AS (
+  SELECT dump_file, record, list(struct_pack(k := key, v := value)) AS entries
+  FROM attrs WHERE key <> 'categories' GROUP BY ALL),
+ids AS (SELECT DISTINCT dump_file, record, id FROM c)
+SELECT CASE WHEN list_contains(list_transform(coalesce(am.entries, []), lambda e: e.k), 'id')
+            THEN map_from_entries(am.entries)
+            ELSE map_from_entries(list_concat([struct_pack(k := 'id', v := ids.id)], coalesce(am.entries, [])))
+       END AS attributes,
+       lists.similar_items,
+       CASE WHEN len(lists.categories) > 0 THEN lists.categories END AS categories,
+       CASE WHEN len(lists.reviews) > 0 THEN lists.reviews END AS reviews
+FROM ids LEFT JOIN am USING (dump_file, record) LEFT JOIN lists USING (dump_file, record)
+"""

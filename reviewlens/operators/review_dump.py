@@ -162,3 +162,9 @@ INGEST_REVIEW_DUMP_WITH_FILE_SQL = _REVIEW_FIELDS_SQL.replace(
 SELECT dump_file, product_id, profile_name, summary, text, user_id, score, helpfulness_agreed,
        helpfulness_reviewed, reviewed_at FROM typed
 """
+
+STAGE_REVIEW_DUMP_JSON_SQL = _REVIEW_FIELDS_SQL + """
+, last AS (SELECT dump_file, record, key, arg_max(value, line_no) AS value FROM f GROUP BY ALL)
+SELECT map_from_entries(list(struct_pack(k := key, v := value))) AS fields
+FROM last GROUP BY dump_file, record
+"""

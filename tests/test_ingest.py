@@ -23,6 +23,8 @@ SQL_CASES = [
     ("product_category_paths", product_dump.PRODUCT_CATEGORY_PATHS_SQL),
     ("product_embedded_reviews", product_dump.PRODUCT_EMBEDDED_REVIEWS_SQL),
     ("product_dump_validation", product_dump.PRODUCT_DUMP_VALIDATION_SQL),
+    ("stage_review_dump_json", review_dump.STAGE_REVIEW_DUMP_JSON_SQL),
+    ("stage_product_dump_json", product_dump.STAGE_PRODUCT_DUMP_JSON_SQL),
 ]
 
 
