@@ -111,3 +111,12 @@ def test_complete_row_filter_is_pushed_to_the_scan(spark, sf001):
     plan = _plan(exploration.top_products(spark, sf001))
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(profile_name)" in plan
     assert "ReadSchema: struct<product_id:string,title:string>" in plan
+
+
+def test_command_line_lists_jobs():
+    from reviewlens.__main__ import jobs
+
+    names = jobs()
+    for expected in ("top_products", "frame_review_records", "als_recommender_evaluation",
+                     "fm_learning_curve", "ingest_review_type_failures"):
+        assert expected in names
