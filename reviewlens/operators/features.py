@@ -76,6 +76,27 @@ def hash_side(seed: str = "0", threshold: str = "9999999a") -> Column:
     return F.when(F.substring(F.md5(key), 1, 8) < F.lit(threshold), "train").otherwise("test")
 
 
+def random_split(df: DataFrame, weights=(0.6, 0.4), seed: int = 0,
+                 keys: list[str] | None = None) -> list[DataFrame]:
+    """Disjoint parts of approximately the given proportions.
+
+    With ``keys``, a seeded hash of the key columns picks each row's part, so
+    the parts are the same on any cluster and equal keys stay together;
+    otherwise Spark's ``randomSplit`` (which depends on the input's order).
+    """
+    if not keys:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), *[F.col(k) for k in keys]), F.lit(1_000_000))
+    parts, lo = [], 0.0
+    for i, w in enumerate(weights):
+        hi = 1.0 if i == len(weights) - 1 else lo + w / total
+        cond = (bucket >= int(round(lo * 1_000_000))) & (bucket < int(round(hi * 1_000_000)))
+        parts.append(df.where(cond))
+        lo = hi
+    return parts
+
+
 def hash_split(df: DataFrame, seed: str = "0") -> DataFrame:
     return df.withColumn("side", hash_side(seed))
 

@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a table registered in the session catalog."""
+    return spark.table(name)
+
+
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_reviews")
 

@@ -67,3 +67,14 @@ def test_hash_split_is_disjoint_and_complete(spark, sf001):
     keys = ["user_id", "product_id", "reviewed_at"]
     both = split.groupBy(*keys).agg(F.countDistinct("side").alias("k")).where("k > 1")
     assert both.count() == 0
+
+
+def test_keyed_random_split_is_disjoint_complete_and_keeps_keys_together(spark, sf001):
+    rows = recommend.rating_interactions(spark, sf001)
+    parts = features.random_split(rows, (0.6, 0.4), 3, keys=["user_id"])
+    a, b = parts
+    assert a.count() + b.count() == rows.count()
+    assert a.select("user_id").intersect(b.select("user_id")).count() == 0
+    assert 0.45 < a.count() / rows.count() < 0.75
+    again = features.random_split(rows.repartition(7), (0.6, 0.4), 3, keys=["user_id"])[0]
+    assert again.exceptAll(a).count() == 0 and a.exceptAll(again).count() == 0

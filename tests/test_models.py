@@ -161,3 +161,17 @@ def test_als_rank_sweep_rows(spark, sf0001):
     out = recommend.als_rank_sweep(spark, sf0001).toPandas()
     assert list(out["rank"]) == [5, 10, 20]
     assert np.isfinite(out["test_rmse"]).all() and (out["test_rmse"] >= 0).all()
+
+
+def test_cold_start_fill_policies(spark):
+    from reviewlens.models.evaluate import best_trial, fill_cold_start
+
+    preds = spark.createDataFrame([(1, 4.0, 3.5), (2, 2.0, float("nan")), (3, 5.0, None)],
+                                  "id INT, score DOUBLE, prediction DOUBLE")
+    zero = {r["id"]: r["prediction"] for r in fill_cold_start(preds, "zero").collect()}
+    assert zero == {1: 3.5, 2: 0.0, 3: 0.0}
+    mean = {r["id"]: r["prediction"] for r in fill_cold_start(preds, "mean", 3.25).collect()}
+    assert mean == {1: 3.5, 2: 3.25, 3: 3.25}
+    assert [r["id"] for r in fill_cold_start(preds, "drop").collect()] == [1]
+    trials = spark.createDataFrame([(1, 0.9), (2, float("nan")), (3, 0.8), (4, 0.8)], "iteration INT, rmse DOUBLE")
+    assert best_trial(trials).first()["iteration"] == 3
