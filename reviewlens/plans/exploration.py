@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import catalog as cat
 from reviewlens.operators import density, explore, profiles
+from reviewlens.session import checkpoint_root
 from reviewlens.sources import tables
 
 
@@ -176,6 +177,11 @@ def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.concat_ws(" | ", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys]).alias("key"),
                          F.col(value).cast("double").alias("value"))
         out = part if out is None else out.unionByName(part)
+    # The summaries are small: materialize them, then release the shared inputs.
+    checkpoint_root(spark)
+    out = out.checkpoint()
+    narrow.unpersist()
+    cells.unpersist()
     return out
 
 

@@ -72,7 +72,7 @@ def fm_design_matrix(spark, tables_dir, columns=("user_id", "product_id", "sales
 
 
 def standardized_labels(spark, tables_dir):
-    split = _split(spark, tables_dir)
+    split = hash_holdout_split(spark, tables_dir)
     return features.standardize_label(split).select(
         "user_id", "product_id", "reviewed_at", "score", "side", "score_z", "train_mean", "train_sd")
 
@@ -82,7 +82,7 @@ def user_mean_baseline_rmse(spark, tables_dir):
 
 
 def als_cold_start_rows(spark, tables_dir):
-    split = _split(spark, tables_dir)
+    split = hash_holdout_split(spark, tables_dir)
     flagged = evaluate.cold_flags(split.where(F.col("side") == "test"),
                                   split.where(F.col("side") == "train"))
     return flagged.agg(F.count(F.lit(1)).alias("n_test"),
@@ -93,19 +93,24 @@ def als_cold_start_rows(spark, tables_dir):
 
 def als_reg_param_tuning(spark, tables_dir):
     split = _split(spark, tables_dir)
-    return als.tune_als(split.where(F.col("side") == "train"))
+    tuning = als.tune_als(split.where(F.col("side") == "train"))
+    split.unpersist()
+    return tuning
 
 
 def als_factors(spark, tables_dir):
-    split = _split(spark, tables_dir)
+    split = hash_holdout_split(spark, tables_dir)
     return als.factor_table(als.fit_als(split.where(F.col("side") == "train"), reg=0.1))
 
 
 def als_test_predictions(spark, tables_dir):
     split = _split(spark, tables_dir)
     _, predictions, _ = als.evaluate(split)
-    return predictions.select("user_id_index", "product_id_index", "score", "reviewed_at", "title",
-                              "cold", "prediction", "prediction_filled")
+    # Materialize the scored rows so the shared split can be released.
+    out = predictions.select("user_id_index", "product_id_index", "score", "reviewed_at", "title",
+                             "cold", "prediction", "prediction_filled").checkpoint()
+    split.unpersist()
+    return out
 
 
 def als_recommender_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,14 +118,18 @@ def als_recommender_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     the test rows with cold rows as 0, and report errors and counts."""
     split = _split(spark, tables_dir)
     _, predictions, reg = als.evaluate(split)
-    return als.summary(split, predictions.persist(), reg)
+    result = als.summary(split, predictions, reg)
+    split.unpersist()
+    return result
 
 
 def als_cold_start_policy_rmse(spark, tables_dir):
     split = _split(spark, tables_dir)
     _, predictions, _ = als.evaluate(split)
     mean, _ = features.train_statistics(split)
-    return als.cold_start_policies(predictions, mean)
+    result = als.cold_start_policies(predictions, mean)
+    split.unpersist()
+    return result
 
 
 def als_rank_sweep(spark, tables_dir, ranks=(5, 10, 20)):
@@ -137,4 +146,5 @@ def als_rank_sweep(spark, tables_dir, ranks=(5, 10, 20)):
         r = preds.agg(F.sqrt(F.avg(err)).alias("a"),
                       F.sqrt(F.avg(F.when(~F.col("cold"), err))).alias("w")).first()
         rows.append((rank, float(reg), r["a"], r["w"]))
+    split.unpersist()
     return spark.createDataFrame(rows, "rank INT, reg_param DOUBLE, test_rmse DOUBLE, test_rmse_warm DOUBLE")
