@@ -1,11 +1,14 @@
 """Run one job over a folder of tables from the command line.
 
     python -m reviewlens JOB TABLES_DIR [--out PATH] [--master URL] [--show N]
+    python -m reviewlens ingest REVIEW_DUMPS PRODUCT_DUMPS TABLES_DIR [--master URL]
 
 JOB is a job of ``reviewlens.plans`` (for example ``top_products``,
 ``ingest_review_type_failures``, ``als_recommender_evaluation`` or
 ``fm_learning_curve``); ``--list`` prints them. With ``--out`` the result is
-written as Parquet, otherwise its first rows are shown.
+written as Parquet, otherwise its first rows are shown. ``ingest`` parses
+review and product dump files (plain or gzip) into ``movie_reviews.parquet``
+and ``product_catalog.parquet`` in a tables folder, ready for the jobs.
 """
 
 from __future__ import annotations
@@ -32,7 +35,27 @@ def jobs() -> dict:
     return out
 
 
+def ingest_dumps(spark, review_dumps: str, product_dumps: str, tables_dir: str) -> None:
+    """Dump files to the two typed tables of a tables folder."""
+    from reviewlens.sources.tables import table_path
+
+    ingest.ingest_review_dump_files(spark, review_dumps, table_path(tables_dir, "movie_reviews"))
+    ingest.ingest_product_dump_files(spark, product_dumps, table_path(tables_dir, "product_catalog"))
+
+
 def main(argv=None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["ingest"]:
+        cmd = argparse.ArgumentParser(prog="python -m reviewlens ingest")
+        cmd.add_argument("review_dumps")
+        cmd.add_argument("product_dumps")
+        cmd.add_argument("tables_dir")
+        cmd.add_argument("--master")
+        a = cmd.parse_args(argv[1:])
+        from reviewlens.session import build_session
+
+        ingest_dumps(build_session(master=a.master), a.review_dumps, a.product_dumps, a.tables_dir)
+        return 0
     parser = argparse.ArgumentParser(prog="python -m reviewlens", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -222,3 +222,14 @@ def test_rendered_reviews_parse_back_to_their_rows(spark, tmp_path, sf001):
         assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_command_line_ingest_writes_the_tables_folder(spark, tmp_path, sf0001):
+    from reviewlens.__main__ import ingest_dumps
+
+    for name in ("review_dump_lines", "product_dump_lines"):
+        _render(tables.read_table(spark, sf0001, name), str(tmp_path / name), compress=True)
+    out = str(tmp_path / "tables")
+    ingest_dumps(spark, str(tmp_path / "review_dump_lines"), str(tmp_path / "product_dump_lines"), out)
+    assert_same(tables.reviews(spark, out), duck(sf0001, review_dump.INGEST_REVIEW_DUMP_SQL))
+    assert_same(tables.products(spark, out), duck(sf0001, product_dump.INGEST_PRODUCT_DUMP_SQL))
