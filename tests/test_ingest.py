@@ -233,3 +233,17 @@ def test_command_line_ingest_writes_the_tables_folder(spark, tmp_path, sf0001):
     ingest_dumps(spark, str(tmp_path / "review_dump_lines"), str(tmp_path / "product_dump_lines"), out)
     assert_same(tables.reviews(spark, out), duck(sf0001, review_dump.INGEST_REVIEW_DUMP_SQL))
     assert_same(tables.products(spark, out), duck(sf0001, product_dump.INGEST_PRODUCT_DUMP_SQL))
+
+
+@pytest.mark.parametrize("block_lines,super_blocks", [(3, 2), (7, 3), (50, 1)])
+def test_framing_is_the_same_for_tiny_blocks(spark, sf0001, block_lines, super_blocks):
+    # Tiny blocks make most records span blocks and super-blocks, exercising the carries.
+    for name, key in (("review_dump_lines", "product/productId"), ("product_dump_lines", "Id")):
+        lines = tables.read_table(spark, sf0001, name)
+        small = framing.frame_records(lines, key, block_lines, super_blocks)
+        assert_same(small, framing.frame_records(lines, key).toPandas())
+    lines = tables.read_table(spark, sf0001, "review_dump_lines")
+    start = F.when(F.col("line").contains(":") == F.lit(False), F.col("line_no"))
+    a = framing.assign_records(lines, start, F.lit(0).cast("bigint"), block_lines, super_blocks)
+    b = framing.assign_records(lines, start, F.lit(0).cast("bigint"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
