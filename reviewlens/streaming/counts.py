@@ -46,6 +46,17 @@ def latest_rows(spark: SparkSession, output_path: str, keys: list[str]) -> DataF
     return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in values])
 
 
+def compact_update_log(spark: SparkSession, output_path: str, keys: list[str],
+                       compacted_path: str) -> DataFrame:
+    """Write the current table (latest row per key) as a plain Parquet table.
+
+    Readers of a long-running stream can use the compacted copy instead of
+    scanning every batch folder; the stream itself keeps appending batches.
+    """
+    latest_rows(spark, output_path, keys).write.mode("overwrite").parquet(compacted_path)
+    return spark.read.parquet(compacted_path)
+
+
 def start_score_year_counts(spark: SparkSession, source_dir: str, products: DataFrame,
                             output_path: str, checkpoint_path: str, available_now: bool = True,
                             interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:

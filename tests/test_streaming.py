@@ -71,3 +71,14 @@ def test_running_counts_match_batch_counts(spark, tmp_path, sf001):
     expected = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("review_count"),
                                                  F.max("reviewed_at").alias("last_reviewed_at"))
     assert_same(per_product.select("product_id", "review_count", "last_reviewed_at"), expected.toPandas())
+
+
+def test_compacted_log_equals_latest_rows(spark, tmp_path, sf001):
+    reviews = tables.reviews(spark, sf001)
+    reviews.repartition(3).write.parquet(str(tmp_path / "land"))
+    q = counts.start_product_review_counts(spark, str(tmp_path / "land"), str(tmp_path / "pc"),
+                                           str(tmp_path / "ck"), max_files=1)
+    q.awaitTermination()
+    latest = counts.latest_rows(spark, str(tmp_path / "pc"), ["product_id"])
+    compacted = counts.compact_update_log(spark, str(tmp_path / "pc"), ["product_id"], str(tmp_path / "compact"))
+    assert_same(compacted, latest.toPandas())
