@@ -124,3 +124,16 @@ def test_approximate_sketches_stay_within_bounds(spark, sf001):
     q = exploration.approx_review_quartiles(spark, sf001).toPandas()
     assert set(q["column"]) == {"score", "helpfulness_agreed", "helpfulness_reviewed"}
     assert (q["p25"] <= q["p50"]).all() and (q["p50"] <= q["p75"]).all()
+
+
+def test_whole_exploration_job_matches_its_parts(spark, sf001):
+    out = exploration.review_exploration(spark, sf001).toPandas()
+    names = set(out["summary"])
+    for expected in ("score_distribution", "score_frequency", "helpfulness_frequency", "top_reviewers",
+                     "top_products", "score_year_counts", "score_helpfulness_joint_density",
+                     "score_helpfulness_marginal_density", "score_year_pivot_score_5"):
+        assert expected in names
+    dist = out[out["summary"] == "score_distribution"]
+    alone = exploration.score_distribution(spark, sf001).toPandas()
+    assert sorted(dist["value"]) == sorted(alone["count"].astype(float))
+    assert (out["summary"] == "score_helpfulness_joint_density").sum() == 100 * 100
