@@ -175,3 +175,20 @@ def test_cold_start_fill_policies(spark):
     assert [r["id"] for r in fill_cold_start(preds, "drop").collect()] == [1]
     trials = spark.createDataFrame([(1, 0.9), (2, float("nan")), (3, 0.8), (4, 0.8)], "iteration INT, rmse DOUBLE")
     assert best_trial(trials).first()["iteration"] == 3
+
+
+def test_sampler_with_numeric_and_extra_one_hot_fields(spark, sf001):
+    split = factorization.fm_split(spark, sf001).persist()
+    fields = factorization.BASE_FIELDS + ["sales_rank", "product_group"]
+    mean, sd = features.train_statistics(split, "score")
+    scale = {"sales_rank": features.train_statistics(split, "sales_rank")}
+    label = (F.col("score").cast("double") - F.lit(mean)) / F.lit(sd)
+    design = build_design(split, fields, label, scale)
+    fm = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-fields"), rank=2, seed=5)
+    fm.advance(4)
+    pred = factorization._test_predictions(fm, split, mean, sd, 4).toPandas()
+    assert len(pred) == math.ceil(0.4 * split.count())
+    rmse = float(np.sqrt(((pred["prediction"] - pred["score"]) ** 2).mean()))
+    assert np.isfinite(rmse) and rmse < pred["score"].std()
+    trace = fm.trace().toPandas()
+    assert sorted(trace["iteration"]) == [1, 2, 3, 4]
