@@ -37,38 +37,43 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def match_spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All leftmost non-overlapping matches of ``pattern`` as an array of
-    (start, rank, end, kind, value), in code points, end exclusive.
+#: A found span; ``before`` is the text just ahead of it. Sorts by start, then kind.
+SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string,before:string>>"
+CONTEXT_CHARS = 40
+
+
+def match_spans(text: Column, pattern: str, kind: str, rank: int, keep) -> Column:
+    """The leftmost non-overlapping matches of ``pattern`` whose value passes
+    ``keep``, as ``SPANS``: places in code points, end exclusive.
 
     The places follow from the lengths of the matches and of the text between
     them, so the whole computation stays in SQL functions.
     """
+    def step(acc, pair):
+        start = acc["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        return F.struct(end.alias("at"), F.when(keep(pair["value"]), F.concat(acc["spans"], F.array(span)))
+                        .otherwise(acc["spans"]).alias("spans"))
+
     def spans(parts: Column) -> Column:
-        gaps, found = parts["gaps"], parts["found"]
-        seed = F.struct(F.lit(0).cast("long").alias("at"),
-                        F.array().cast(SPANS).alias("spans"))
-
-        def step(acc, pair):
-            start = acc["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                            F.lit(kind).alias("kind"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-        pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
+        pairs = F.zip_with(F.slice(parts["gaps"], F.lit(1), F.size(parts["found"])), parts["found"],
                            lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        return F.aggregate(pairs, seed, step, lambda acc: acc["spans"])
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
 
     parts = F.struct(F.split(text, pattern, -1).alias("gaps"),
                      F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
     return F.when(text.rlike(pattern), bind(parts, spans)).otherwise(F.array().cast(SPANS))
 
 
-SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``."""
+    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
 
 
 def join_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span by start, then kind, comma-joined."""
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
