@@ -77,3 +77,9 @@ def join_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span by start, then kind, comma-joined."""
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def row_keys(doc_id: Column, text: Column) -> dict[str, Column]:
+    """Two hashes that together name a row by its id and text, never null."""
+    text = F.coalesce(text, F.lit(""))
+    return {"key": F.xxhash64(doc_id, text), "id_key": F.xxhash64(F.lit(1), text, doc_id)}

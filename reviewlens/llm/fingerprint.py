@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import stored
+from reviewlens.llm.common import row_keys, stored
 from reviewlens.operators.ranking import global_positions
 from reviewlens.sources.tables import read_table
 
@@ -78,8 +78,8 @@ def edit_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other in an order fixed by their texts.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn(
-        "key", F.xxhash64("doc_id", "text")).withColumn("id_key", F.xxhash64("doc_id"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumns(
+        row_keys(F.col("doc_id"), F.col("text")))
     # Exact repeats of a row share one text, so joining on the key stays one to one.
     texts = rows.groupBy("key", "id_key").agg(F.first("text").alias("text"))
     placed = stored(global_positions(
