@@ -15,6 +15,7 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -41,8 +42,8 @@ def parse_int(col: Column) -> Column:
 
 
 def parse_float(col: Column) -> Column:
-    """Text holding a number to float, else null."""
-    return col.try_cast("float")
+    """Text holding a decimal number to float, else null (also for ``5d`` or ``0x1p3``)."""
+    return F.when(col.rlike(_DECIMAL_TEXT), col.try_cast("float"))
 
 
 def split_helpfulness(col: Column) -> tuple[Column, Column]:
@@ -59,8 +60,9 @@ def epoch_to_timestamp(col: Column) -> Column:
 
 
 def utc_wall_clock(col: Column) -> Column:
-    """A timestamp shifted so that session-time-zone rendering shows its UTC wall clock."""
-    return F.to_utc_timestamp(col, F.current_timezone())
+    """A timestamp's UTC wall clock, without a time zone, whatever the session's zone is."""
+    seconds = (F.unix_micros(col).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def review_year(col: Column) -> Column:

@@ -32,9 +32,8 @@ def prepare_reviews(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def integral_long(text: Column) -> Column:
     """A JSON number's text to bigint when it is integral (``5`` or ``5.0``), else null."""
-    d = text.try_cast("double")
-    whole = d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < F.lit(9.0e15))
-    return F.when(is_integer_text(text), parse_long(text)).when(whole, d.cast("bigint"))
+    number = text.try_cast("decimal(38,6)")
+    return F.when(is_integer_text(text), parse_long(text)).when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def prepare_products(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

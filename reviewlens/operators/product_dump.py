@@ -106,13 +106,12 @@ def ingest_product_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame
 def product_attributes(lines: DataFrame) -> DataFrame:
     """``(id, attribute, value)``: colon-rule attributes of each block plus ``id``."""
     c = classified_lines(lines)
-    attrs = (c.where((F.col("kind") == "attr") & ~F.col("key").isin(*IGNORED_KEYS))
-             .groupBy("dump_file", "record", "id", "key")
-             .agg(F.max_by("value", "line_no").alias("value"))
-             .select("id", F.col("key").alias("attribute"), "value"))
-    ids = c.where(F.col("kind") == "id").select("id", F.lit("id").alias("attribute"),
-                                                F.col("id").alias("value"))
-    return attrs.unionByName(ids)
+    own_id = F.col("kind") == "id"
+    return (c.where(own_id | (F.col("kind") == "attr") & ~F.col("key").isin(*IGNORED_KEYS))
+            .select("dump_file", "record", "id", "line_no", F.when(own_id, "id").otherwise(F.col("key")).alias("attribute"),
+                    F.when(own_id, F.col("id")).otherwise(F.col("value")).alias("value"))
+            .groupBy("dump_file", "record", "id", "attribute").agg(F.max_by("value", "line_no").alias("value"))
+            .select("id", "attribute", "value"))
 
 
 def product_similar_items(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ be split), so prefer many files.
 
 from __future__ import annotations
 
+import os
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,18 +46,27 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 
 def with_dump_file(raw: DataFrame) -> DataFrame:
-    """Name each text row's dump file: a ``dump_file=...`` partition folder, else the file name."""
+    """Name each text row's dump file: a ``dump_file=...`` partition folder, else the
+    path below the folder that all files share, so equal names in several folders
+    stay apart."""
     if "dump_file" in raw.columns:
         return raw
-    return raw.withColumn("dump_file", F.col("_metadata.file_name"))
+    plain = lambda uri: re.sub("^file:/*", "/", uri)  # local paths come with one or three slashes
+    folders = [plain(f).rpartition("/")[0] + "/" for f in raw.inputFiles()]
+    shared = os.path.commonprefix(folders).rpartition("/")[0] + "/"
+    path = F.regexp_replace("_metadata.file_path", "^file:/*", "/")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    start = len(unquote(shared)) + 1
+    return raw.withColumn("dump_file", F.substring(path, start, 1 << 30))
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read dump text files into ``(dump_file, line_no, line)``.
 
     Lines are split at ``\\n`` only, so CRLF lines keep their ``\\r``.
-    ``dump_file`` is the file name, or the value of a ``dump_file=...``
-    partition folder when the files are laid out that way.
+    ``dump_file`` is the file's name, with its folder where there are several,
+    or the value of a ``dump_file=...`` partition folder when the files are
+    laid out that way.
     """
     return number_lines(with_dump_file(spark.read.option("lineSep", "\n").text(path)))
 

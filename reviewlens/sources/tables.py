@@ -28,11 +28,12 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
-    """Overwrite a Parquet table at ``path``; optionally register it in the
-    catalog under ``name``. Returns a fresh scan of what was written."""
-    df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    saved = spark.read.parquet(path)
+    """Overwrite a Parquet table at ``path``; with ``name`` it is also a table
+    of the catalog, which later sessions read with ``catalog_table``. Returns a
+    fresh scan of what was written."""
+    writer = df.write.mode("overwrite").format("parquet")
     if name:
-        saved.createOrReplaceTempView(name)
-    return saved
+        writer.option("path", path).saveAsTable(name)
+        return catalog_table(df.sparkSession, name)
+    writer.save(path)
+    return df.sparkSession.read.parquet(path)

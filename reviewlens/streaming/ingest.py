@@ -44,7 +44,7 @@ def _dump_batches(spark: SparkSession, source_dir: str, max_files: int | None) -
         reader = reader.option("maxFilesPerTrigger", max_files)
     raw = reader.load(source_dir)
     return raw.select("value", F.col("_metadata").alias("_metadata"),
-                      F.col("_metadata.file_name").alias("dump_file"))
+                      F.col("_metadata.file_path").alias("dump_file"))
 
 
 def _start_dump_ingest(spark, source_dir, table_path, checkpoint_path, parse, available_now,
@@ -53,7 +53,7 @@ def _start_dump_ingest(spark, source_dir, table_path, checkpoint_path, parse, av
     root = table_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = parse(number_lines(batch))
+        rows = parse(number_lines(batch)).withColumn("dump_file", F.substring_index("dump_file", "/", -1))
         rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
