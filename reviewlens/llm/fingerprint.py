@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import row_keys, stored
+from reviewlens.llm.common import bind, row_keys, stored
 from reviewlens.operators.ranking import global_positions
 from reviewlens.sources.tables import read_table
 
@@ -26,8 +26,8 @@ _LOW = (1 << 32) - 1
 
 
 def fingerprint_rows(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """The fingerprint of each row's text: ``keys``, ``fingerprint`` (hex) and
-    ``lanes`` (signed window counters, for ``likeness``).
+    """The fingerprint of each row's text: ``keys`` and ``fingerprint``, an
+    array of sums (see ``as_text`` and ``likeness``).
 
     ``keys`` must tell rows apart. Null counts as the empty text, which has
     one empty paragraph.
@@ -50,23 +50,32 @@ def fingerprint_rows(texts: DataFrame, keys: list[str], text_col: str = "text")
             sums[f"_c{i}_{b}"] = F.coalesce(F.try_sum(
                 F.shiftrightunsigned(f"_h{i}", b).bitwiseAND(F.lit(_MASK))), F.lit(0))
     summed = windows.groupBy(*keys).agg(*(c.alias(name) for name, c in sums.items()))
-    identity = [F.lpad(F.lower(F.hex(F.col(f"_{part}{i}").bitwiseAND(F.lit(_LOW)))), 8, "0")
-                for i in range(IDENTITY_HASHES) for part in ("low", "high")]
-    field = (1 << _COUNTER_BITS) - 1
-    lanes = F.flatten(F.transform(F.array(*counters), lambda c: F.array(*(
-        (2 * F.shiftrightunsigned(c, _COUNTER_BITS * k).bitwiseAND(F.lit(field)) - F.col("_n")).cast("int")
-        for k in range(3)))))
-    return summed.select(*keys, F.concat(*identity, *(F.lpad(F.lower(F.hex(c)), 16, "0") for c in counters))
-                         .alias("fingerprint"), lanes.alias("lanes"))
+    identity = [F.col(f"_{part}{i}").bitwiseAND(F.lit(_LOW)) for i in range(IDENTITY_HASHES) for part in ("low", "high")]
+    return summed.select(*keys, F.array(*identity, *counters, "_n").alias("fingerprint"))
+
+
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as hexadecimal digits, equal just when the fingerprints are."""
+    return F.array_join(F.transform(fingerprint, lambda v: F.lpad(F.lower(F.hex(v)), 16, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Cosine of two fingerprints' lanes, from 0 (nothing shared) to 1."""
-    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, v: s + v)
-    norm = F.sqrt(dot(a, a) * dot(b, b))
-    both_empty = (dot(a, a) == 0) & (dot(b, b) == 0)
-    return F.when(both_empty, 1.0).when(norm == 0, 0.0).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(a, b) / norm)))
+    """Cosine of two fingerprints' sign counters, from 0 (nothing shared) to 1."""
+    field = F.lit((1 << _COUNTER_BITS) - 1)
+
+    def signs(sums: Column) -> Column:
+        counters = F.slice(sums, 2 * IDENTITY_HASHES + 1, WINDOW_HASHES * _COUNTER_BITS)
+        return F.flatten(F.transform(counters, lambda c: F.array(*(
+            (2 * F.shiftrightunsigned(c, _COUNTER_BITS * k).bitwiseAND(field) - F.element_at(sums, -1)).cast("double")
+            for k in range(3)))))
+
+    def cosine(pair: Column) -> Column:
+        dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
+        aa, bb = dot(pair["a"], pair["a"]), dot(pair["b"], pair["b"])
+        return F.when((aa == 0) & (bb == 0), 1.0).when((aa == 0) | (bb == 0), 0.0).otherwise(
+            F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot(pair["a"], pair["b"]) / F.sqrt(aa * bb))))
+
+    return bind(F.struct(signs(a).alias("a"), signs(b).alias("b")), cosine)
 
 
 def edit_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,12 +116,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = edited.select(*keys[:4], F.posexplode(F.array("text", "edited")).alias("version", "text")).withColumn(
         "sha256", F.when(F.col("version") == 1, F.sha2("text", 256)))
     prints = stored(fingerprint_rows(versions, keys), "fingerprints")
-    own = prints.where("version = 0")
+    own = prints.where("version = 0").withColumnRenamed("fingerprint", "own")
     copy = prints.where("version = 1").select("place", F.col("sha256").alias("edited_sha256"),
-                                              F.col("fingerprint").alias("edited_fingerprint"),
-                                              F.col("lanes").alias("edited_lanes"))
-    after = own.select(F.col("place").alias("next_place"), F.col("lanes").alias("next_lanes"))
+                                              F.col("fingerprint").alias("edited"))
+    after = own.select(F.col("place").alias("next_place"), F.col("own").alias("next"))
     return (own.join(copy, "place").join(after, "next_place")
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    likeness(F.col("lanes"), F.col("edited_lanes")).alias("near_edited"),
-                    likeness(F.col("lanes"), F.col("next_lanes")).alias("near_next")))
+            .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
+                    as_text(F.col("edited")).alias("edited_fingerprint"),
+                    likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+                    likeness(F.col("own"), F.col("next")).alias("near_next")))
