@@ -82,8 +82,9 @@ def edit_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Each text beside an edited copy whose second half comes from the start
     of the next document (by descending id; the last is followed by the first).
 
-    Returns ``place``, ``next_place``, ``doc_id``, ``n_chars``, ``text`` and
-    ``edited``, one row per input row. Documents with equal ids follow each
+    Returns ``key`` and ``id_key`` (hashes that name the row), ``place``,
+    ``next_place``, ``doc_id``, ``n_chars``, ``text`` and ``edited``, one row
+    per input row. Documents with equal ids follow each
     other in an order fixed by their texts.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -105,23 +106,26 @@ def edit_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                       F.substring("text", F.lit(1), half).alias("insert")))
     kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half)
     return starts.join(texts, ["key", "id_key"]).select(
-        "place", "next_place", "doc_id", "n_chars", "text", F.concat(kept, "insert").alias("edited"))
+        "key", "id_key", "place", "next_place", "doc_id", "n_chars", "text", F.concat(kept, "insert").alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited copy, with how alike
     the document is to that copy and to the next document."""
     edited = edit_with_next(read_table(spark, tables_dir, "documents"))
-    keys = ["place", "next_place", "doc_id", "n_chars", "version", "sha256"]
-    versions = edited.select(*keys[:4], F.posexplode(F.array("text", "edited")).alias("version", "text")).withColumn(
+    # All grouping includes the keys that the texts were last joined on, so
+    # neither the words nor their sums are shuffled.
+    row = ["key", "id_key", "place", "next_place", "doc_id", "n_chars"]
+    versions = edited.select(*row, F.posexplode(F.array("text", "edited")).alias("version", "text")).withColumn(
         "sha256", F.when(F.col("version") == 1, F.sha2("text", 256)))
-    prints = stored(fingerprint_rows(versions, keys), "fingerprints")
-    own = prints.where("version = 0").withColumnRenamed("fingerprint", "own")
-    copy = prints.where("version = 1").select("place", F.col("sha256").alias("edited_sha256"),
-                                              F.col("fingerprint").alias("edited"))
-    after = own.select(F.col("place").alias("next_place"), F.col("own").alias("next"))
-    return (own.join(copy, "place").join(after, "next_place")
+    version = lambda i: F.max(F.when(F.col("version") == i, F.col("fingerprint")))
+    prints = stored(
+        fingerprint_rows(versions, [*row, "version", "sha256"]).groupBy(*row)
+        .agg(version(0).alias("own"), version(1).alias("copy"), F.max("sha256").alias("edited_sha256"))
+        .drop("key", "id_key"), "fingerprints")
+    after = prints.select(F.col("place").alias("next_place"), F.col("own").alias("next"))
+    return (prints.drop("place").join(after, "next_place")
             .select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-                    as_text(F.col("edited")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+                    as_text(F.col("copy")).alias("edited_fingerprint"),
+                    likeness(F.col("own"), F.col("copy")).alias("near_edited"),
                     likeness(F.col("own"), F.col("next")).alias("near_next")))
