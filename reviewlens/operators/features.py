@@ -178,10 +178,6 @@ def standardize_label(split: DataFrame, column: str = "score") -> DataFrame:
         "train_mean": F.lit(mean), "train_sd": F.lit(sd)})
 
 
-def unstandardize(col: Column, mean: float, sd: float) -> Column:
-    return col * F.lit(sd) + F.lit(mean)
-
-
 RATING_INTERACTIONS_SQL = """
 SELECT user_id, product_id, score, reviewed_at AT TIME ZONE 'UTC' AS reviewed_at FROM movie_reviews
 WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)
