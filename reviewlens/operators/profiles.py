@@ -46,14 +46,17 @@ def yearly_review_activity(titled: DataFrame) -> DataFrame:
 
 
 def unknown_product_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviewed products that no catalog row lists (an anti join)."""
-    listed = products.select("product_id")
+    """Reviewed products that no catalog row lists.
+
+    Reviews are counted before the anti join, so a product with very many of
+    them reaches the join as one row.
+    """
     return (reviews.where(F.col("product_id").isNotNull())
-            .join(listed, "product_id", "left_anti")
             .groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("review_count"),
                  F.min("reviewed_at").alias("first_reviewed_at"),
-                 F.max("reviewed_at").alias("last_reviewed_at")))
+                 F.max("reviewed_at").alias("last_reviewed_at"))
+            .join(products.select("product_id"), "product_id", "left_anti"))
 
 
 def repeated_review_rows(reviews: DataFrame) -> DataFrame:
