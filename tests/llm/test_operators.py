@@ -146,6 +146,14 @@ def test_near_copies_equal_brute_force(spark, nothing):
     assert near_copies.join_near_copies(nothing).count() == 0
 
 
+def test_marked_rows_lose_no_key(spark):
+    rows = spark.range(-50_000, 50_000).select(F.xxhash64("id").alias("key"), "id")
+    keys = rows.where("id % 100 = 0").select("key").union(spark.createDataFrame([(k,) for k in (0, -1, 2**63 - 1, -2**63)], "key long"))
+    got = near_copies.marked(rows.union(keys.selectExpr("key", "null")), keys)
+    assert got.join(keys, "key", "left_semi").count() == 1000 + 1004 and got.count() < 2100
+    assert near_copies.marked(rows, keys.limit(0)).count() == 0
+
+
 def test_repeated_passages_go_but_first_stay(spark, nothing):
     passage = prose(64, 20)
     docs = spark.createDataFrame([(1, prose(40, 21) + " " + passage), (2, prose(40, 22) + " " + passage + " " + prose(40, 23)),
