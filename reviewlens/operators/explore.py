@@ -106,8 +106,20 @@ def top_reviewers(titled: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(counts, [F.desc("count"), F.asc_nulls_last("user_id")], k, "rank")
 
 
-def top_products(titled: DataFrame, k: int = 10) -> DataFrame:
-    counts = complete_rows(titled).groupBy("product_id", "title").count()
+def listings(products: DataFrame, *columns: str) -> DataFrame:
+    """How often the catalog lists each product under the same ``columns``."""
+    return products.groupBy("product_id", *columns).agg(F.count(F.lit(1)).alias("listings"))
+
+
+def top_products(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The products with most complete titled reviews.
+
+    Reviews are counted before the catalog join, so a very popular product
+    reaches it as one row; a product listed twice counts its reviews twice.
+    """
+    counts = complete_rows(reviews).groupBy("product_id").count()
+    counts = counts.join(complete_rows(listings(products, "title")), "product_id").select(
+        "product_id", "title", (F.col("count") * F.col("listings")).alias("count"))
     return _ranked(counts, [F.desc("count"), F.asc("product_id"), F.asc("title")], k, "rank")
 
 

@@ -50,9 +50,14 @@ def attach_indices(df: DataFrame, index: DataFrame, columns=("user_id", "product
 
 def als_dataset(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Indexed interactions joined to titles. Indices are assigned before the
-    join, so reviews of unlisted products still shape them."""
+    join, so reviews of unlisted products still shape them.
+
+    The two joins by product stand apart, with the one by user between them:
+    adaptive execution splits a very popular product only in a join that is
+    followed by a shuffle on another key, or by none.
+    """
     inter = rating_interactions(reviews)
-    indexed = attach_indices(inter, index_ids(inter))
+    indexed = attach_indices(inter, index_ids(inter), ("product_id", "user_id"))
     return indexed.join(products.select("product_id", "title"), "product_id").select(
         "user_id", "product_id", "user_id_index", "product_id_index", "score", "reviewed_at", "title")
 

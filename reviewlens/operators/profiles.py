@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.scalar import review_year
+from reviewlens.operators.explore import listings
 from reviewlens.schemas import REVIEW_COLUMNS
 
+#: Into how many parts a join deals the reviewers of one product.
+PRODUCT_SHARES = 32
+
 
 def _valid_score():
     s = F.col("score")
     return F.when(s.isNotNull() & ~F.isnan(s), s.cast("double"))
 
 
-def product_review_stats(titled: DataFrame) -> DataFrame:
-    return titled.groupBy("product_id", "title").agg(
+def product_review_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, votes, mean score and first and last review per listed product.
+
+    Reviews are summed up before the catalog join, so a very popular product
+    reaches it as one row; a product listed twice counts its reviews twice.
+    """
+    per_product = reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count(_valid_score()).alias("scored_count"),
         F.avg(_valid_score()).alias("avg_score"),
@@ -24,16 +33,32 @@ def product_review_stats(titled: DataFrame) -> DataFrame:
         F.coalesce(F.sum("helpfulness_reviewed"), F.lit(0)).cast("bigint").alias("reviewed_sum"),
         F.min("reviewed_at").alias("first_reviewed_at"),
         F.max("reviewed_at").alias("last_reviewed_at"))
+    times = lambda name: (F.col(name) * F.col("listings")).alias(name)
+    return per_product.join(listings(products, "title"), "product_id").select(
+        "product_id", "title", times("review_count"), times("scored_count"), "avg_score",
+        times("agreed_sum"), times("reviewed_sum"), "first_reviewed_at", "last_reviewed_at")
 
 
-def reviewer_activity(titled: DataFrame) -> DataFrame:
-    return titled.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.countDistinct("product_id").alias("distinct_products"),
-        F.avg(_valid_score()).alias("avg_score"),
-        F.coalesce(F.sum("helpfulness_agreed"), F.lit(0)).cast("bigint").alias("agreed_sum"),
-        F.min("reviewed_at").alias("first_reviewed_at"),
-        F.max("reviewed_at").alias("last_reviewed_at"))
+def reviewer_activity(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Reviews, products, mean score and votes per reviewer, listed products only.
+
+    Reviews are summed up per reviewer and product before the catalog join,
+    which deals the reviewers of each product, however many, to several tasks.
+    """
+    pairs = reviews.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count(_valid_score()).alias("scored"), F.sum(_valid_score()).alias("score_sum"),
+        F.sum("helpfulness_agreed").alias("agreed"),
+        F.min("reviewed_at").alias("first_at"), F.max("reviewed_at").alias("last_at"))
+    total = lambda name: F.sum(F.col(name) * F.col("listings"))
+    pairs = pairs.withColumn("share", F.pmod(F.xxhash64("user_id"), F.lit(PRODUCT_SHARES)).cast("int"))
+    listed = listings(products).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SHARES - 1))))
+    return pairs.join(listed, ["product_id", "share"]).groupBy("user_id").agg(
+        total("n").alias("review_count"),
+        F.count(F.lit(1)).alias("distinct_products"),
+        F.try_divide(total("score_sum"), total("scored")).alias("avg_score"),
+        F.coalesce(total("agreed"), F.lit(0)).cast("bigint").alias("agreed_sum"),
+        F.min("first_at").alias("first_reviewed_at"),
+        F.max("last_at").alias("last_reviewed_at"))
 
 
 def yearly_review_activity(titled: DataFrame) -> DataFrame:

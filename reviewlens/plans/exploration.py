@@ -64,7 +64,7 @@ def top_reviewers(spark, tables_dir):
 
 
 def top_products(spark, tables_dir):
-    return explore.top_products(_titled(spark, tables_dir))
+    return explore.top_products(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
 
 
 def reviews_preview(spark, tables_dir):
@@ -72,11 +72,11 @@ def reviews_preview(spark, tables_dir):
 
 
 def product_review_stats(spark, tables_dir):
-    return profiles.product_review_stats(_titled(spark, tables_dir))
+    return profiles.product_review_stats(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
 
 
 def reviewer_activity(spark, tables_dir):
-    return profiles.reviewer_activity(_titled(spark, tables_dir))
+    return profiles.reviewer_activity(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
 
 
 def yearly_review_activity(spark, tables_dir):
@@ -166,7 +166,7 @@ def review_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score_helpfulness_joint_density": (density.joint_density(cells), ["i", "j"], "density"),
         "score_helpfulness_marginal_density": (density.marginal_density(cells), ["axis", "i"], "density"),
         "top_reviewers": (explore.top_reviewers(narrow), ["rank", "user_id"], "count"),
-        "top_products": (explore.top_products(complete), ["rank", "product_id", "title"], "count"),
+        "top_products": (top_products(spark, tables_dir), ["rank", "product_id", "title"], "count"),
     }
     pivot = explore.score_year_pivot(explore.score_year_counts(complete))
     for k in range(1, 6):
