@@ -141,8 +141,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_0
                    text_col: str = "text") -> ToxicityModel:
     """Learn from ``labels`` (id and ``toxic`` 0 or 1) of ``docs``.
 
-    Feature counts cover every labelled document. The final two weights are
-    fitted on at most ``max_labelled`` of them, chosen by hash. Without
+    Letter statistics cover all documents. The classifier is fitted on all
+    labelled ids up to ``max_labelled``; of more, that many are chosen by hash.
+    So the labels are small enough to go to where the texts lie. Without
     labelled documents of both kinds every text scores by the bias alone.
     """
     words = (F.explode(F.split(F.lower(F.col(text_col)), r"[\x20\x09-\x0D]+")))
@@ -155,7 +156,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_0
     chars = {r["gram"]: r["n"] for r in grams}
 
     known = labels.where("toxic in (0, 1)").groupBy(id_col).agg(F.max("toxic").alias("toxic"))
-    known = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text")).join(known, id_col)
+    share = min(1.0, max_labelled / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text")).join(F.broadcast(known), id_col)
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, cache = CharModel(chars), {}
@@ -177,9 +180,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_0
               .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(MAX_FEATURES).collect())
     model = ToxicityModel(chars, {r["feature"]: r["odds"] for r in strong}, (0.0, 1.0, 1.0))
 
-    share = min(1.0, max_labelled / (n_clean + n_toxic))
-    sample = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    evidence = sample.select(evidence_of(model)(F.col("text")).alias("e"), "toxic").select("e.*", "toxic").toPandas()
+    # One row for every labelled id, however many documents bear it.
+    evidence = (known.select(id_col, evidence_of(model)(F.col("text")).alias("e"), "toxic").groupBy(id_col)
+                .agg(F.avg("e.strongest").alias("strongest"), F.avg("e.share").alias("share"), F.max("toxic").alias("toxic"))
+                .drop(id_col).toPandas().sort_values(["strongest", "share", "toxic"]))
     return model._replace(logit=_fit_logit(evidence[["strongest", "share"]].to_numpy(), evidence["toxic"].to_numpy()))
 
 
