@@ -35,6 +35,8 @@ _EDGES = " \t\n\r\x0b\x0c.,;:!?\"'()[]{}«»…"
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
 _PLAIN = re.compile(r"[^\W\d_]+")
 _STRETCHED = re.compile(r"(.)\1\1")
+#: Signs that join words into one token, as in paths, names and text without spaces.
+_JOINTS = re.compile(r"[/\\._\-~,;:&=?…·，。、！？；：]+")
 
 
 class CharModel:
@@ -50,46 +52,61 @@ class CharModel:
 
 
 def restore(word: str, model: CharModel) -> str:
-    """The likeliest plain word behind ``word``. Each sign is read as itself, as
-    a letter it resembles, as a repeat of the letter before, or as nothing."""
-    states = {"  ": (0.0, "")}
-    for sign in word[:MAX_WORD_CHARS]:
-        ahead: dict[str, tuple[float, str]] = {}
-
-        def offer(state: str, score: float, text: str) -> None:
+    """The likeliest plain word behind ``word``, however long. Each sign is read
+    as itself, as a letter it resembles, as a repeat of the letter before, or as
+    nothing."""
+    # The letters of a path are linked from its end, so time grows with the length only.
+    states: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
+    for sign in word:
+        ahead: dict[str, tuple[float, tuple | None]] = {}
+
+        def offer(state: str, score: float, path: tuple | None) -> None:
             if state not in ahead or ahead[state][0] < score:
-                ahead[state] = (score, text)
+                ahead[state] = (score, path)
 
-        letters = (sign if sign.isalpha() else "") + LOOK_ALIKES.get(sign, "")
-        for state, (score, text) in states.items():
+        alike = LOOK_ALIKES.get(sign, "")
+        letters = (sign if sign.isalpha() else "") + alike
+        for state, (score, path) in states.items():
             for letter in letters:
                 cost = 0.0 if letter == sign else 0.7
-                offer(state[1] + letter, score + model.log(state + letter) - cost, text + letter)
+                offer(state[1] + letter, score + model.log(state + letter) - cost, (path, letter))
             if sign in SEPARATORS or not letters:
-                offer(state, score - 1.0, text)
-            if text and (sign == text[-1] or text[-1] in LOOK_ALIKES.get(sign, "")):
-                offer(state, score - 1.5, text)
+                offer(state, score - 1.0, path)
+            if path and (sign == path[1] or path[1] in alike):
+                offer(state, score - 1.5, path)
         states = ahead
-    return max(states.items(), key=lambda s: s[1][0] + model.log(s[0] + " "))[1][1] if states else word
+    path, text = max(states.items(), key=lambda s: s[1][0] + model.log(s[0] + " "))[1][1], []
+    while path:
+        path, letter = path
+        text.append(letter)
+    return "".join(reversed(text))
+
+
+def read_token(token: str, model: CharModel) -> tuple[str, ...]:
+    """The plain word behind a token and, where signs join several words, behind each of these."""
+    plain = token.strip(_EDGES)
+    if not plain or _PLAIN.fullmatch(plain) and not _STRETCHED.search(plain):
+        return (plain,)
+    whole = restore(token.strip(" .,;:?\"'()"), model)
+    parts = [part for part in _JOINTS.split(token) if len(part) > 1]
+    return (whole, *(word for part in parts for word in read_token(part, model))) if len(parts) > 1 else (whole,)
 
 
-def plain_words(text: str, model: CharModel, cache: dict[str, str]) -> set[str]:
+def plain_words(text: str, model: CharModel, cache: dict[str, tuple[str, ...]]) -> set[str]:
     """The distinct words of a text, lower-cased, with disguises undone."""
     text = text.lower()
     found = set(text.split())
     for run in _SPACED.findall(text):
         found.add("".join(c for c in run if c.isalnum()))
     words = set()
-    for word in found:
-        plain = cache.get(word)
+    for token in found:
+        plain = cache.get(token)
         if plain is None:
-            plain = word.strip(_EDGES)
-            if plain and (not _PLAIN.fullmatch(plain) or _STRETCHED.search(plain)):
-                plain = restore(word.strip(" .,;:?\"'()"), model)
+            plain = read_token(token, model)
             if len(cache) > CACHED_WORDS:
                 cache.clear()
-            cache[word] = plain
-        words.add(plain)
+            cache[token] = plain
+        words.update(plain)
     words.discard("")
     return words
 

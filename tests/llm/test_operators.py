@@ -240,6 +240,19 @@ def test_toxicity_on_held_out_and_disguised_texts(spark, nothing):
     assert toxicity.score_toxicity(nothing, toxicity.learn_toxicity(nothing, labels)).count() == 0
 
 
+def test_long_tokens_are_read_to_their_end(spark):
+    # Invented texts: "grumbok" and "zonk" stand for insults.
+    texts = [prose(60, 400 + i) + (" you grumbok zonk" if i % 4 == 0 else "") for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    filler = prose(30, 998).replace(".", "").split()
+    tokens = [sign.join([*filler, *end]) for end in ([], ["grumbok"], ["gr*mb0k"], ["zonk"]) for sign in "/._"]
+    tokens += [" ".join("".join(filler) + "1" + end) for end in ("", "grumb0k")]
+    hidden = spark.createDataFrame([(t,) for t in tokens], "text string").coalesce(1)
+    scores = [r["score"] for r in toxicity.score_toxicity(hidden, model).collect()]
+    assert [s >= 0.5 for s in scores] == [False] * 3 + [True] * 9 + [False, True]
+
+
 def test_edited_copy_hash_is_of_utf8(docs):
     row = fingerprint.edit_with_next(docs).select("edited", F.sha2("edited", 256).alias("h")).first()
     assert row["h"] == hashlib.sha256(row["edited"].encode()).hexdigest()
