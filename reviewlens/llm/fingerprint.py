@@ -21,21 +21,30 @@ from reviewlens.sources.tables import read_table
 IDENTITY_HASHES = 4   # two lanes modulo 2^32 each
 WINDOW_HASHES = 2     # 60 sign counters each
 _COUNTER_BITS = 20    # three counters share one long
+_FIELD = (1 << _COUNTER_BITS) - 1
 _MASK = 1 | 1 << _COUNTER_BITS | 1 << 2 * _COUNTER_BITS
 _LOW = (1 << 32) - 1
+#: Words are first counted in blocks of so many lines by so many words of a line:
+#: at most 2^19 words, which every counter can hold.
+_BLOCK_LINES, _BLOCK_WORDS = 1 << 8, 1 << 11
+_COUNTERS_AT = 2 * IDENTITY_HASHES
+_WORDS_AT = _COUNTERS_AT + WINDOW_HASHES * _COUNTER_BITS
 
 
 def fingerprint_rows(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """The fingerprint of each row's text: ``keys`` and ``fingerprint``, an
-    array of sums (see ``as_text`` and ``likeness``).
+    array of sums (see ``as_text`` and ``likeness``). Texts of 2^20 words or
+    more have the upper digits of their sign counters at the end of it.
 
     ``keys`` must tell rows apart. Null counts as the empty text, which has
     one empty paragraph.
     """
-    lines = texts.select(*keys, F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("_line"))
+    lines = texts.select(*keys, F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("_row", "_line"))
     words = lines.select("*", F.array_remove(F.split("_line", r"[\x20\x09-\x0D]+"), "").alias("_words"))
-    windows = words.select(*keys, "_line", "_words", F.posexplode_outer("_words").alias("_at", "_word")).select(
-        *keys, F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_line")).alias("_line"), "_word",
+    windows = words.select(*keys, "_row", "_line", "_words", F.posexplode_outer("_words").alias("_at", "_word")).select(
+        *keys, F.floor(F.col("_row") / _BLOCK_LINES).alias("_block"),
+        F.floor(F.coalesce("_at", F.lit(0)) / _BLOCK_WORDS).alias("_part"),
+        F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_line")).alias("_line"), "_word",
         *(F.when(F.col("_word").isNotNull(), F.xxhash64(
             F.lit(i), "_word", F.get("_words", F.col("_at") + 1), F.get("_words", F.col("_at") + 2))).alias(f"_h{i}")
           for i in range(WINDOW_HASHES)))
@@ -47,11 +56,23 @@ def fingerprint_rows(texts: DataFrame, keys: list[str], text_col: str = "text")
     counters = [f"_c{i}_{b}" for i in range(WINDOW_HASHES) for b in range(_COUNTER_BITS)]
     for i in range(WINDOW_HASHES):
         for b in range(_COUNTER_BITS):
-            sums[f"_c{i}_{b}"] = F.coalesce(F.try_sum(
-                F.shiftrightunsigned(f"_h{i}", b).bitwiseAND(F.lit(_MASK))), F.lit(0))
-    summed = windows.groupBy(*keys).agg(*(c.alias(name) for name, c in sums.items()))
+            sums[f"_c{i}_{b}"] = F.sum(F.shiftrightunsigned(f"_h{i}", b).bitwiseAND(F.lit(_MASK)))
+    blocks = windows.groupBy(*keys, "_block", "_part").agg(*(c.alias(name) for name, c in sums.items()))
+
+    # Over all blocks, each of the three counters in a long is summed by itself.
+    field = lambda c, k: F.shiftrightunsigned(c, _COUNTER_BITS * k).bitwiseAND(F.lit(_FIELD))
+    summed = blocks.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in sums if name not in counters),
+        *(F.coalesce(F.sum(field(c, k)), F.lit(0)).alias(f"{c}_{k}") for c in counters for k in range(3)))
+
+    def packed(digits: int) -> list[Column]:
+        """The lowest (0) or next (1) 20 bits of all counters, three to a long."""
+        part = lambda c, k: F.shiftleft(field(f"{c}_{k}", digits), _COUNTER_BITS * k)
+        return [part(c, 0).bitwiseOR(part(c, 1)).bitwiseOR(part(c, 2)) for c in counters]
+
     identity = [F.col(f"_{part}{i}").bitwiseAND(F.lit(_LOW)) for i in range(IDENTITY_HASHES) for part in ("low", "high")]
-    return summed.select(*keys, F.array(*identity, *counters, "_n").alias("fingerprint"))
+    upper = F.when(F.col("_n") > _FIELD, F.array(*packed(1))).otherwise(F.array().cast("array<bigint>"))
+    return summed.select(*keys, F.concat(F.array(*identity, *packed(0), "_n"), upper).alias("fingerprint"))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -61,13 +82,15 @@ def as_text(fingerprint: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Cosine of two fingerprints' sign counters, from 0 (nothing shared) to 1."""
-    field = F.lit((1 << _COUNTER_BITS) - 1)
-
     def signs(sums: Column) -> Column:
-        counters = F.slice(sums, 2 * IDENTITY_HASHES + 1, WINDOW_HASHES * _COUNTER_BITS)
-        return F.flatten(F.transform(counters, lambda c: F.array(*(
-            (2 * F.shiftrightunsigned(c, _COUNTER_BITS * k).bitwiseAND(field) - F.element_at(sums, -1)).cast("double")
-            for k in range(3)))))
+        digits = lambda c, k: F.shiftrightunsigned(c, _COUNTER_BITS * k).bitwiseAND(F.lit(_FIELD))
+        size = F.get(sums, F.lit(_WORDS_AT))
+        vector = lambda count: F.flatten(F.transform(
+            F.slice(sums, _COUNTERS_AT + 1, _WORDS_AT - _COUNTERS_AT),
+            lambda c, i: F.array(*((2 * count(c, i, k) - size).cast("double") for k in range(3)))))
+        upper = lambda i, k: F.shiftleft(digits(F.get(sums, i + _WORDS_AT + 1), k), _COUNTER_BITS)
+        return F.when(size > _FIELD, vector(lambda c, i, k: digits(c, k) + upper(i, k))).otherwise(
+            vector(lambda c, i, k: digits(c, k)))
 
     def cosine(pair: Column) -> Column:
         dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)

@@ -178,6 +178,17 @@ def test_fingerprints_add_up_over_paragraphs(spark, docs):
         assert r["edited"] == r["text"][:len(r["text"]) - half] + after["text"][:half]
 
 
+def test_very_long_texts_keep_their_likeness(spark):
+    # One word or line over and over, so that some counters grow with every word.
+    texts = spark.sql("""select 1 as id, repeat('one ', 1100000) as text union all select 2, repeat('two\\n', 1100000)
+                         union all select 3, repeat('one ', 1000) union all select 4, repeat('two\\n', 1000)""")
+    got = {r["id"]: r["fingerprint"] for r in fingerprint.fingerprint_rows(texts, ["id"]).collect()}
+    pairs = spark.createDataFrame([(got[a], got[b]) for a, b in ((1, 3), (2, 4), (1, 2), (3, 4))],
+                                  "a array<bigint>, b array<bigint>").coalesce(1)
+    same_one, same_two, long, short = (r[0] for r in pairs.select(fingerprint.likeness(F.col("a"), F.col("b"))).collect())
+    assert same_one > 0.999 and same_two > 0.999 and abs(long - short) < 0.01
+
+
 def test_secret_places_and_ownership(spark, nothing):
     live, copied = "Zk3" + "q8W2nB5xR7tY1mK9" * 2, "Qp7" + "v4L6sD8fG2hJ3kN5" * 2
     rows = [(1, f"token = {live[:20]} end", "a"), (2, f"\U0001F600 key {live}", "a"), (3, f"see {copied}", "a"),
