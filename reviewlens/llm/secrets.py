@@ -3,8 +3,9 @@
 Fixed patterns find assigned values, access keys and long hexadecimal strings.
 A wider pattern proposes further random-looking strings, and every candidate
 value is hashed and counted over the whole corpus by distinct repository and
-owner. Values that many owners share are copied examples; a random-looking
-value that a single owner holds is treated as a live credential.
+owner, exact copies of a document once. Values in many repositories or with many
+owners are copied examples; any other random-looking value is treated as a live
+credential.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ OPAQUE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ("assign", "access", "hex")
 #: Parts of values that documentation uses in place of a real secret.
 PLACEHOLDERS = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]?|xxxx|1234567|abcdef"
-SHARED_OWNERS = 2
+#: From so many repositories, or so many owners, a value is widely copied. A real
+#: credential can be in a few of both, as documents are edited and passed on.
+COPIED_REPOSITORIES = 10
+COPIED_OWNERS = 5
 
 
 def _secret(kind: Column, value: Column) -> Column:
@@ -40,11 +44,12 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
                  text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``base`` (spans of the fixed
     patterns), ``spans`` (those and live credentials that only the wider
-    pattern found), ``n_live`` and ``n_copied`` (candidates that one owner
-    holds, and that several share).
+    pattern found), ``n_live`` and ``n_copied`` (candidates that are live
+    credentials, and that are widely copied).
 
-    Null texts count as empty. Repeated rows are kept, and count once for
-    ownership; a null owner is an owner of its own. Other columns are ignored.
+    Null texts count as empty. All rows are kept, but rows of equal text count
+    as one document of one repository and owner, whatever their ids and sources;
+    a null owner is an owner of its own. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.concat(
@@ -55,19 +60,22 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.xxhash64(text).alias("content"),
         base.alias("base"), opaque.alias("opaque"))
         .withColumn("opaque", apart_from(F.col("opaque"), F.col("base"))), "secrets")
 
-    candidates = found.select("row", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
+    candidates = found.select("row", "content", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span"))
     candidates = candidates.withColumn("secret", F.sha2(_secret(F.col("span.kind"), F.col("span.value")), 256)).withColumn(
         "random", looks_random(_secret(F.col("span.kind"), F.col("span.value"))))
-    owned = candidates.groupBy("secret").agg(F.count_distinct("repository").alias("n_repositories"),
-                                             F.count_distinct("owner").alias("n_owners"))
-    live = F.col("random") & (F.col("n_owners") < SHARED_OWNERS)
+    first = F.min(F.struct("owner", "repository")).alias("first")
+    owned = (candidates.groupBy("secret", "content").agg(first).groupBy("secret")
+             .agg(F.count_distinct("first.repository").alias("n_repositories"),
+                  F.count_distinct("first.owner").alias("n_owners")))
+    copied = (F.col("n_repositories") >= COPIED_REPOSITORIES) | (F.col("n_owners") >= COPIED_OWNERS)
+    live = F.col("random") & ~copied
     judged = candidates.join(owned, "secret").groupBy("row").agg(
         F.collect_list(F.when(live & (F.col("span.kind") == "opaque"), F.col("span"))).alias("added"),
-        F.count_if(live).alias("n_live"), F.count_if(F.col("n_owners") >= SHARED_OWNERS).alias("n_copied"))
+        F.count_if(live).alias("n_live"), F.count_if(copied).alias("n_copied"))
     return found.join(judged, "row", "left").select(
         "doc_id", "base", F.concat("base", F.coalesce("added", F.array().cast(found.schema["base"].dataType))).alias("spans"),
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"))

@@ -192,13 +192,25 @@ def test_very_long_texts_keep_their_likeness(spark):
 def test_secret_places_and_ownership(spark, nothing):
     live, copied = "Zk3" + "q8W2nB5xR7tY1mK9" * 2, "Qp7" + "v4L6sD8fG2hJ3kN5" * 2
     rows = [(1, f"token = {live[:20]} end", "a"), (2, f"\U0001F600 key {live}", "a"), (3, f"see {copied}", "a"),
-            (4, f"see {copied}", "b"), (5, "PASSWD: 'short'", "a"), (6, "AKIA" + "B" * 16, None), (7, None, None)]
+            (4, f"see {copied}", "b"), *((i, f"see {copied} {i}", "a") for i in range(10, 20)), (5, "PASSWD: 'short'", "a"), (6, "AKIA" + "B" * 16, None), (7, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r["doc_id"]: r["s"] for r in secrets.find_secrets(docs).select("doc_id", common.join_spans(F.col("spans")).alias("s")).collect()}
-    assert got == {1: "assign:0:28", 2: f"opaque:6:{6 + len(live)}", 3: "", 4: "", 5: "", 6: "access:0:20", 7: ""}
+    assert got == {1: "assign:0:28", 2: f"opaque:6:{6 + len(live)}", 3: "", 4: "", 5: "", 6: "access:0:20", 7: "",
+                   **dict.fromkeys(range(10, 20), "")}
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def test_only_widely_copied_values_are_examples(spark):
+    # Invented credentials, one for each way of spreading.
+    moved, pasted, spread = ("Zk3" + c + "q8W2nB5xR7tY1mK9" * 2 for c in "abc")
+    rows = ([(f"see {moved}", s) for s in "abcdefgh"] + [(f"see {moved} again", "b")]   # one document in many sources, once edited
+            + [(f"see {pasted} {i}", "a") for i in range(12)]                       # many documents of one source
+            + [(f"see {spread} {s}", s) for s in "abcde"])                          # few documents, each of another source
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string")
+    got = sorted((r["doc_id"], r["n_live"], r["n_copied"], len(r["spans"])) for r in secrets.find_secrets(docs).collect())
+    assert got == [(i, 1, 0, 1) if i < 9 else (i, 0, 1, 0) for i in range(len(rows))]
+
+
 def test_personal_data_places_and_masks(spark, nothing):
     texts = ["mail a.b@c.example now", "10.0.0.1 and 999.1.1.1", "card 4111 1111 1111 1111", "call +1 (212) 555-0100",
              "9" * 30_000, "a." * 20_000, None, ""]
