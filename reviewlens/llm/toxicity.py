@@ -158,7 +158,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 200_0
                    text_col: str = "text") -> ToxicityModel:
     """Learn from ``labels`` (id and ``toxic`` 0 or 1) of ``docs``.
 
-    Letter statistics cover all documents. The classifier is fitted on all
+    Letter statistics are counted over words of up to ``MAX_WORD_CHARS`` letters
+    in all documents, and the ``MAX_FEATURES`` most frequent trigrams are kept.
+    With large alphabets, as in Chinese or Korean, rarer ones count as unseen,
+    which can change how disguised words are decoded. The classifier is fitted on all
     labelled ids up to ``max_labelled``; of more, that many are chosen by hash.
     So the labels are small enough to go to where the texts lie. Without
     labelled documents of both kinds every text scores by the bias alone.
