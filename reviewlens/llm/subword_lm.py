@@ -2,10 +2,10 @@
 
 The pieces of a public subword vocabulary span a lattice over every word, and
 the word's probability sums over all its segmentations (a forward recursion in
-log space). Piece probabilities start from the vocabulary's own scores and are
-refined by expectation-maximisation over every distinct training word. Words
-seen in training give up a small discount, which the lattice spreads over all
-words, so the model stays a probability distribution and no word is impossible.
+log space). Piece probabilities start from the order of the vocabulary's scores
+and are refined by expectation-maximisation over all training words, each as
+often as it occurs. The end of a text is a piece of its own. Single bytes are
+pieces too, so no word is impossible.
 
 Frequent words, a fixed number of them, are looked up inside each task; the
 others are joined to the word table.
@@ -99,10 +99,12 @@ class PieceTable:
             out[rows] = self.forward(self.lattice(block), len(block), block.shape[1])[-1]
         return out
 
-    def expected_uses(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is expected in segmentations of the words."""
+    def expected_uses(self, words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
+        """How often each piece is expected in segmentations of the words, each
+        of which occurs once or as often as ``counts`` says."""
+        counts = np.ones(len(words)) if counts is None else counts
         uses = np.zeros(len(self.pieces) + 1)
-        for _, block in by_length(words):
+        for rows, block in by_length(words):
             n, length = block.shape
             edges = self.lattice(block)
             alpha = self.forward(edges, n, length)
@@ -112,7 +114,7 @@ class PieceTable:
                 beta[start] = np.logaddexp(beta[start], beta[end] + self.log_p[piece])
             for (start, end), piece in edges.items():
                 share = np.exp(alpha[start] + self.log_p[piece] + beta[end] - alpha[length])
-                uses += np.bincount(piece, share, len(uses))
+                uses += np.bincount(piece, share * counts[rows], len(uses))
         return uses[:-1]
 
 
@@ -180,35 +182,33 @@ def score_texts(docs: DataFrame, in_training: Column, model_file: str, id_col: s
 
     words = stored(rows.select("text", "train").mapInArrow(count, "word binary, n long")
                    .groupBy("word").agg(F.sum("n").alias("n")), "words")
-    seen = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types"),
-                     F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    seen = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types")).first()
     ends = rows.where("train").count()
     total, types = (seen["tokens"] or 0) + ends, seen["types"]
-    discount = seen["once"] / (seen["once"] + 2 * seen["twice"]) if seen["once"] else 0.5
     floor = total + 0.5 * (types + (ends > 0) + 1)
-    reserve = max(discount * types, 0.5) / max(total, 1)
 
     pieces, log_p = vocabulary_pieces(model_file)
+    end_uses, all_uses = max(ends, 0.5), 1 + max(ends, 0.5)
     for _ in range(EM_STEPS if types else 0):
         def uses(batches: Iterator[pd.DataFrame], table=(pieces, log_p)) -> Iterator[pd.DataFrame]:
             lattice = PieceTable(*table)
-            total_uses = sum((lattice.expected_uses(b["word"].tolist()) for b in batches), np.zeros(len(pieces)))
+            total_uses = sum((lattice.expected_uses(b["word"].tolist(), b["n"].to_numpy()) for b in batches), np.zeros(len(pieces)))
             yield pd.DataFrame({"piece": np.arange(len(pieces)), "uses": total_uses}).query("uses > 0")
 
-        found = (words.where("n > 0").select("word").mapInPandas(uses, "piece int, uses double")
+        found = (words.where("n > 0").mapInPandas(uses, "piece int, uses double")
                  .groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas())
         weight = np.full(len(pieces), 0.01)
         weight[found["piece"].to_numpy()] += found["uses"].to_numpy()
-        log_p = np.log(weight / weight.sum())
+        all_uses = weight.sum() + end_uses
+        log_p = np.log(weight / all_uses)
+    if not types:
+        log_p = log_p - np.log(all_uses)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = PieceTable(pieces, log_p)
         for b in batches:
             n = b["n"].to_numpy()
-            own = np.maximum(n - discount, 0) / max(total, 1)
-            spread = np.log(reserve) + lattice.log_words(b["word"].tolist())
-            with np.errstate(divide="ignore"):
-                log_word = np.logaddexp(np.log(own), spread)
+            log_word = lattice.log_words(b["word"].tolist())
             yield pd.DataFrame({"word": b["word"], "known": (n > 0).astype("int64"),
                                 "base": np.log10((n + 0.5) / floor), "score": log_word / _LN10, "n": n})
 
@@ -216,7 +216,7 @@ def score_texts(docs: DataFrame, in_training: Column, model_file: str, id_col: s
     head = judged.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).drop("n").toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(
         (head["word"].tolist(), head[["known", "base", "score"]].to_numpy(dtype=float)))
-    end = (int(ends > 0), float(np.log10((ends + 0.5) / floor)), float(np.log10(max(ends, 0.5) / max(total, 1))))
+    end = (int(ends > 0), float(np.log10((ends + 0.5) / floor)), float(np.log10(end_uses / all_uses)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, values = shared.value

@@ -249,6 +249,12 @@ def test_likelihood_counts_and_unseen_words(docs, nothing):
     assert subword_lm.score_texts(nothing, F.lit(True), tokenizer("piece_bpe_32k.model")).count() == 0
 
 
+def test_frequent_words_are_scored_by_their_pieces(spark):
+    docs = spark.createDataFrame([(1, "qzxjvkwqpz " * 500), (2, "qzxjvkwqpz")], "doc_id long, text string")
+    got = subword_lm.score_texts(docs, F.col("doc_id") == 1, tokenizer("piece_bpe_32k.model")).where("doc_id = 2").first()
+    assert got["n_known"] == 2 and got["score"] < got["base_score"] - 2
+
+
 def test_toxicity_on_held_out_and_disguised_texts(spark, nothing):
     texts = [prose(60, 100 + i) + (" you grumbok fool" if i % 4 == 0 else "") for i in range(240)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
