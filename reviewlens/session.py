@@ -78,3 +78,24 @@ def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder through the Hadoop file system of its path."""
     hpath, fs = _hadoop_path(spark, path)
     fs.delete(hpath, True)
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, none if it does not exist; hidden files are left out."""
+    hpath, fs = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if n[0] not in "._"]
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that readers see whole or not at all. An
+    existing file stays as it is; returns whether this call made the file."""
+    hpath, fs = _hadoop_path(spark, path)
+    draft, _ = _hadoop_path(spark, f"{hpath.getParent()}/_{hpath.getName()}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    made = not fs.exists(hpath) and fs.rename(draft, hpath)
+    if not made:
+        fs.delete(draft, False)
+    return bool(made)

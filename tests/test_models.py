@@ -5,8 +5,10 @@ statistics, determinism and resume behaviour hold."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,54 +82,114 @@ def small_design(spark, sf0001):
     return split, build_design(split, factorization.BASE_FIELDS, F.col("score"))
 
 
-def test_field_statistics_match_numpy(spark, small_design):
+def models(*ranks):
+    return factorization.rank_models(*ranks)
+
+
+def test_sums_and_errors_match_numpy(spark, small_design, tmp_path):
+    """One step's scores and precision inputs, recomputed from the saved tables."""
     _, design = small_design
-    fm = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-stats"), rank=2, seed=5)
-    fm.advance(0)
-    fm._initialize()
-    current = {i: fm._field_params(0, i) for i in range(2)}
-    stats = fm._field_stats(0, current, 0.3).toPandas().set_index("feature_index")
-    rows = fm.train.toPandas()
-    params = {r["feature_index"]: (r["w"], np.array(r["v"])) for r in fm._params(0).collect()}
-    for j, part in list(rows.groupby("j_user_id"))[:20]:
-        a = np.zeros((3, 3))
-        b = np.zeros(3)
-        for _, r in part.iterrows():
-            w_p, v_p = params[r["j_product_id"]]
-            q = v_p * r["x_product_id"]
-            h = r["x_user_id"] * np.concatenate([[1.0], q])
-            resid = r["y"] - (0.3 + w_p * r["x_product_id"])
-            a += np.outer(h, h)
-            b += h * resid
-        got = stats.loc[j]
-        assert np.allclose([got[f"a_{x}_{y}"] for x in range(3) for y in range(x, 3)],
-                           [a[x, y] for x in range(3) for y in range(x, 3)])
-        assert np.allclose([got[f"b_{x}"] for x in range(3)], b)
-
-
-def test_sampler_resumes_exactly_and_ignores_partitioning(spark, small_design):
+    fm = bayes_fm.BayesianFM(spark, design, str(tmp_path / "run"), models(2), seed=5)
+    fm.advance(1)
+    saved = fm._saved(1)[0]
+    state = fm._state(saved["state"])
+    theta = {r["feature"]: np.array(r["theta"]) for r in state.where("field IS NOT NULL").collect()}
+    assert len(theta) == design.vocabulary.count()
+    errors = []
+    for r in state.where("row_id IS NOT NULL").collect():
+        u, p = theta[r["j_user_id"]], theta[r["j_product_id"]]
+        plain = u[0] + p[0] + u[1:] @ p[1:]
+        assert abs(r["sums"][0] - plain) < 1e-9
+        errors.append(plain + saved["w0"] - r["y"])
+    assert abs(np.sqrt(np.mean(np.square(errors))) - saved["rmse"]) < 1e-9
+
+
+def test_partial_sums_match_numpy():
+    rng = np.random.default_rng(1)
+    layout = bayes_fm.Layout([bayes_fm.FmModel("m", ("a", "b"), 2)], ["a", "b"])
+    n = 50
+    a, b, y, theta = rng.integers(0, 4, n), rng.integers(4, 9, n), rng.normal(size=n), rng.normal(size=(9, 3))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(np.ones(n)), pa.array(np.ones(n)), pa.array(y),
+         bayes_fm.lists(theta[b])], ["j_a", "j_b", "x_a", "x_b", "y", "theta_b"])
+    add, width = bayes_fm.partial_sums(layout, ["a"], ["b"], [0.3])
+    (out,) = add(iter([batch]))
+    for feature, sums in zip(out.column("feature").to_pylist(), out.column("sums").to_pylist()):
+        rows = a == feature
+        h = np.column_stack([np.ones(rows.sum()), theta[b[rows], 1:]])
+        r = y[rows] - 0.3 - theta[b[rows], 0]
+        assert np.allclose(sums, [*(h.T @ h).ravel(), *(h.T @ r), r @ r, rows.sum()])
+    assert width == 9 + 3 + 2
+
+
+def test_sampler_resumes_exactly_and_ignores_partitioning_and_companions(spark, small_design, tmp_path):
     split, design = small_design
-    whole = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-a"), rank=2, seed=9)
-    whole.advance(3)
-    first = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-b"), rank=2, seed=9)
-    first.advance(1)
-    again = bayes_fm.BayesianFM(spark, design, first.run_dir, rank=2, seed=9)
-    assert again.steps_done() == 1
-    again.advance(3)
+    whole = bayes_fm.BayesianFM(spark, design, str(tmp_path / "a"), models(2), seed=9)
+    whole.advance(7)
+    first = bayes_fm.BayesianFM(spark, design, str(tmp_path / "b"), models(2), seed=9)
+    first.advance(3)
+    again = bayes_fm.BayesianFM(spark, design, first.run_dir, models(2), seed=9)
+    assert again.steps_done() == 3
+    again.advance(7)
     moved = build_design(split.repartition(5), factorization.BASE_FIELDS, F.col("score"))
-    other = bayes_fm.BayesianFM(spark, moved, scratch_path(spark, "bfm-c"), rank=2, seed=9)
-    other.advance(3)
-    a = whole.predictions().toPandas().sort_values("row_id")["prediction"].to_numpy()
+    other = bayes_fm.BayesianFM(spark, moved, str(tmp_path / "c"), models(3, 2), seed=9)
+    other.advance(7)
+
+    def predictions(run):
+        return run.predictions().where("model = '2'").toPandas().sort_values("row_id")["prediction"].to_numpy()
+
     for run in (again, other):
-        b = run.predictions().toPandas().sort_values("row_id")["prediction"].to_numpy()
-        assert np.all(np.isfinite(b))
-        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+        assert np.allclose(predictions(whole), predictions(run), rtol=1e-9, atol=1e-12)
     trace = whole.trace().toPandas()
-    assert sorted(trace["iteration"]) == [1, 2, 3]
+    assert sorted(trace["iteration"]) == list(range(1, 8))
     assert (trace["alpha"] > 0).all() and (trace["lambda_w"] > 0).all()
     assert all(len(x) == 2 for x in trace["lambda_v"])
-    n_test = split.where("side = 'test'").count()
-    assert whole.predictions().count() == n_test == math.ceil(0.4 * split.count())
+    assert whole.predictions().count() == split.where("side = 'test'").count() == math.ceil(0.4 * split.count())
+    rmse = trace.set_index("iteration")["rmse"]
+    assert rmse[7] < split.where("side = 'test'").toPandas()["score"].std()
+
+
+def test_two_runs_started_at_once_agree(spark, small_design, tmp_path):
+    _, design = small_design
+    with ThreadPoolExecutor(2) as pool:
+        runs = list(pool.map(lambda _: bayes_fm.BayesianFM(spark, design, str(tmp_path / "x"), models(2), seed=4), range(2)))
+        list(pool.map(lambda run: run.advance(3), runs))
+    assert sorted(r["iteration"] for r in runs[0].trace().collect()) == [1, 2, 3]
+    assert runs[0].predictions().count() == runs[1].predictions().count()
+
+
+def test_feature_sets_share_a_run_and_split_their_errors(spark, sf001):
+    sets = {r["feature_set"]: r for r in factorization.fm_feature_ablation(spark, sf001, steps=3).collect()}
+    assert set(sets) == {label for label, _ in factorization.FEATURE_SETS}
+    cold = factorization.fm_cold_start_rows(spark, sf001, steps=3).collect()
+    assert len({tuple(r)[1:5] for r in cold}) == 1 and len(cold) == 5
+    for r in cold:
+        total = r["n_cold"] * (r["rmse_cold"] or 0) ** 2 + (r["n_test"] - r["n_cold"]) * (r["rmse_warm"] or 0) ** 2
+        assert abs(total - r["n_test"] * sets[r["feature_set"]]["rmse"] ** 2) < 1e-6 * total
+        assert max(r["n_cold_user"], r["n_cold_product"]) <= r["n_cold"] <= r["n_cold_user"] + r["n_cold_product"]
+    split = factorization.fm_split(spark, sf001).toPandas()
+    train, test = split[split.side == "train"], split[split.side == "test"]
+    assert cold[0]["n_cold_user"] == (~test.user_id.isin(train.user_id)).sum()
+    assert cold[0]["n_cold_product"] == (~test.product_id.isin(train.product_id)).sum()
+
+
+def test_study_reports_every_section(spark, sf0001):
+    rows = factorization.fm_study(spark, sf0001, curve_steps=7, steps=2).toPandas()
+    counts = rows.groupby("section").size().to_dict()
+    assert counts == {"learning_curve": 7, "hyperparameters": 6, "best_iteration": 1, "rank_sweep": 3, "model_errors": 6}
+    curve = rows[rows.section == "learning_curve"]["value"]
+    assert np.isfinite(rows["value"].astype(float)).all()
+    assert rows[rows.section == "best_iteration"]["value"].iloc[0] == curve.min()
+
+
+def test_resumed_run_equals_an_uninterrupted_one(spark, sf0001):
+    stopped = factorization.bayesian_fm_resume(spark, sf0001, stop_after=2, steps=4).toPandas()
+    split = factorization.fm_split(spark, sf0001)
+    fm, _, _ = factorization.sampler(spark, split, models(4), run_dir=scratch_path(spark, "bfm-whole"))
+    fm.advance(4)
+    whole = factorization.rated_predictions(fm, split, 4).toPandas()
+    assert set(stopped["steps_done"]) == {4}
+    assert np.allclose(np.sort(stopped["prediction"]), np.sort(whole["prediction"]), rtol=1e-9)
 
 
 def test_gradient_fit_beats_the_constant_predictor(spark, sf001):
@@ -148,15 +210,6 @@ def test_gradient_fit_beats_the_constant_predictor(spark, sf001):
     assert rmse < scored["y"].std()
 
 
-def test_sampler_beats_the_constant_predictor(spark, small_design):
-    split, design = small_design
-    fm = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-acc"), rank=2, seed=11)
-    fm.advance(5)
-    pred = fm.predictions().toPandas()
-    rmse = float(np.sqrt(((pred["prediction"] - pred["y"]) ** 2).mean()))
-    assert rmse < pred["y"].std()
-
-
 def test_als_rank_sweep_rows(spark, sf0001):
     out = recommend.als_rank_sweep(spark, sf0001).toPandas()
     assert list(out["rank"]) == [5, 10, 20]
@@ -175,20 +228,3 @@ def test_cold_start_fill_policies(spark):
     assert [r["id"] for r in fill_cold_start(preds, "drop").collect()] == [1]
     trials = spark.createDataFrame([(1, 0.9), (2, float("nan")), (3, 0.8), (4, 0.8)], "iteration INT, rmse DOUBLE")
     assert best_trial(trials).first()["iteration"] == 3
-
-
-def test_sampler_with_numeric_and_extra_one_hot_fields(spark, sf001):
-    split = factorization.fm_split(spark, sf001).persist()
-    fields = factorization.BASE_FIELDS + ["sales_rank", "product_group"]
-    mean, sd = features.train_statistics(split, "score")
-    scale = {"sales_rank": features.train_statistics(split, "sales_rank")}
-    label = (F.col("score").cast("double") - F.lit(mean)) / F.lit(sd)
-    design = build_design(split, fields, label, scale)
-    fm = bayes_fm.BayesianFM(spark, design, scratch_path(spark, "bfm-fields"), rank=2, seed=5)
-    fm.advance(4)
-    pred = factorization._test_predictions(fm, split, mean, sd, 4).toPandas()
-    assert len(pred) == math.ceil(0.4 * split.count())
-    rmse = float(np.sqrt(((pred["prediction"] - pred["score"]) ** 2).mean()))
-    assert np.isfinite(rmse) and rmse < pred["score"].std()
-    trace = fm.trace().toPandas()
-    assert sorted(trace["iteration"]) == [1, 2, 3, 4]
