@@ -112,7 +112,7 @@ def test_partial_sums_match_numpy():
     batch = pa.RecordBatch.from_arrays(
         [pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(np.ones(n)), pa.array(np.ones(n)), pa.array(y),
          bayes_fm.lists(theta[b])], ["j_a", "j_b", "x_a", "x_b", "y", "theta_b"])
-    add, width = bayes_fm.partial_sums(layout, ["a"], ["b"], [0.3])
+    add, width = bayes_fm.partial_sums(layout, ["a"], ["b"], [0.3], {})
     (out,) = add(iter([batch]))
     for feature, sums in zip(out.column("feature").to_pylist(), out.column("sums").to_pylist()):
         rows = a == feature
