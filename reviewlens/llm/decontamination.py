@@ -17,15 +17,20 @@ from reviewlens.sources.tables import read_table
 WINDOW_WORDS = 10
 #: A word is a run of ASCII letters and digits and of characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Text of benchmark windows that is broadcast at once. A larger benchmark is looked up part by part.
 BROADCAST_BYTES = 64 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS), "")
+
+
 def normalised_words(text: Column) -> Column:
     """The words of a text with A to Z in lower case; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return split_words(F.translate(text, UPPER, LOWER))
 
 
 def windows(words: Column, length: int | Column) -> Column:
@@ -93,7 +98,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5
     document with more than ``drop_share`` of its words in such passages goes."""
     found = find_contamination(docs, benchmark)
     rows = docs.select(F.struct("*").alias("row"), *[k.alias(n) for n, k in row_keys(F.col("doc_id"), F.col("text")).items()])
-    share = F.col("n_hit") / F.size(normalised_words(F.col("row.text")))
+    share = F.col("n_hit") / F.size(split_words(F.col("row.text")))
     text = F.when(F.col("n_hit").isNull(), F.col("row.text")).otherwise(without_spans(F.col("row.text"), F.col("spans")))
     return (rows.join(found, ["key", "id_key"], "left").where(F.col("n_hit").isNull() | (share <= drop_share))
             .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
@@ -103,7 +108,7 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document the benchmark also holds, and a digest of the items concerned."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_contamination(docs, read_table(spark, tables_dir, "benchmark")).drop("spans")
-    rows = docs.select("doc_id", F.size(normalised_words(F.col("text"))).cast("long").alias("n_words"),
+    rows = docs.select("doc_id", F.size(split_words(F.col("text"))).cast("long").alias("n_words"),
                        *[k.alias(n) for n, k in row_keys(F.col("doc_id"), F.col("text")).items()])
     items = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
