@@ -30,7 +30,7 @@ SEPARATORS = ".-_*'~"
 MAX_WORD_CHARS = 40
 MIN_DOCS = 4          # labelled documents that must hold a feature
 MAX_FEATURES = 50_000  # the strongest are kept, which bounds what each task holds
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 _EDGES = " \t\n\r\x0b\x0c.,;:!?\"'()[]{}«»…"
 _SPACED = re.compile(r"(?<!\w)\w(?:[ .\-_*]\w){3,}(?!\w)")
 _PLAIN = re.compile(r"[^\W\d_]+")
@@ -39,16 +39,20 @@ _STRETCHED = re.compile(r"(.)\1\1")
 _JOINTS = re.compile(r"[/\\._\-~,;:&=?…·，。、！？；：]+")
 
 
-class CharModel:
-    """Letter trigram probabilities, with padding of spaces."""
+class CharModel(dict):
+    """Log probabilities of letter trigrams, with padding of spaces; each is computed when first asked for."""
 
     def __init__(self, counts: dict[str, int]):
+        super().__init__()
         self.counts, self.context = counts, {}
         for gram, n in counts.items():
             self.context[gram[:2]] = self.context.get(gram[:2], 0) + n
 
-    def log(self, gram: str) -> float:
-        return math.log((self.counts.get(gram, 0) + 0.05) / (self.context.get(gram[:2], 0) + 5.0))
+    def __missing__(self, gram: str) -> float:
+        found = math.log((self.counts.get(gram, 0) + 0.05) / (self.context.get(gram[:2], 0) + 5.0))
+        if len(self) < CACHED_WORDS:
+            self[gram] = found
+        return found
 
 
 def restore(word: str, model: CharModel) -> str:
@@ -57,25 +61,24 @@ def restore(word: str, model: CharModel) -> str:
     nothing."""
     # The letters of a path are linked from its end, so time grows with the length only.
     states: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
+    worst = (-math.inf, None)
     for sign in word:
         ahead: dict[str, tuple[float, tuple | None]] = {}
-
-        def offer(state: str, score: float, path: tuple | None) -> None:
-            if state not in ahead or ahead[state][0] < score:
-                ahead[state] = (score, path)
-
         alike = LOOK_ALIKES.get(sign, "")
         letters = (sign if sign.isalpha() else "") + alike
         for state, (score, path) in states.items():
             for letter in letters:
-                cost = 0.0 if letter == sign else 0.7
-                offer(state[1] + letter, score + model.log(state + letter) - cost, (path, letter))
+                found = score + model[state + letter] - (0.0 if letter == sign else 0.7)
+                if ahead.get(state[1] + letter, worst)[0] < found:
+                    ahead[state[1] + letter] = (found, (path, letter))
             if sign in SEPARATORS or not letters:
-                offer(state, score - 1.0, path)
+                if ahead.get(state, worst)[0] < score - 1.0:
+                    ahead[state] = (score - 1.0, path)
             if path and (sign == path[1] or path[1] in alike):
-                offer(state, score - 1.5, path)
+                if ahead.get(state, worst)[0] < score - 1.5:
+                    ahead[state] = (score - 1.5, path)
         states = ahead
-    path, text = max(states.items(), key=lambda s: s[1][0] + model.log(s[0] + " "))[1][1], []
+    path, text = max(states.items(), key=lambda s: s[1][0] + model[s[0] + " "])[1][1], []
     while path:
         path, letter = path
         text.append(letter)
