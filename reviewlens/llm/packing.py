@@ -26,7 +26,7 @@ from reviewlens.sources.tables import read_table
 
 CAPACITY = 1024
 END_ID = 0
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 200_000
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ROWS_PER_BATCH = 4096
@@ -160,6 +160,7 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, e
                 yield flush()
         if out:
             yield flush()
+        encoder.clear()  # the process goes on to other tasks
 
     return rows.mapInArrow(pack, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {PIECES}")
 
