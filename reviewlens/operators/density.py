@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.explore import complete_rows
 
-GRID = 100
+GRID = 100  # grid values per axis
 _INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
 
 
-def _points(cells: DataFrame) -> DataFrame:
+def _points(cells: DataFrame, weight: str | None = None) -> DataFrame:
     return (complete_rows(cells, ["score", "helpfulness_agreed"])
             .select(F.col("score").cast("double").alias("x"),
-                    F.col("helpfulness_agreed").cast("double").alias("y")))
+                    F.col("helpfulness_agreed").cast("double").alias("y"),
+                    (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("weight")))
 
 
 def bandwidths(cells: DataFrame) -> dict | None:
@@ -59,58 +60,64 @@ def bandwidths(cells: DataFrame) -> dict | None:
     return out
 
 
-def _grid_value(axis: dict, i) -> object:
-    step = (axis["hi"] - axis["lo"]) / (GRID - 1)
+def _grid_value(axis: dict, i, grid: int) -> object:
+    step = (axis["hi"] - axis["lo"]) / max(grid - 1, 1)
     return F.lit(axis["lo"]) + i.cast("double") * F.lit(step)
 
 
-def _kernel_values(value_col: str, axis: dict) -> object:
-    """Array of the 100 standard-normal kernel values of one coordinate."""
+def _kernel_values(value_col: str, axis: dict, grid: int) -> object:
+    """Array of the standard-normal kernel values of one coordinate at the grid points."""
     h = axis["h"]
     return F.transform(
-        F.sequence(F.lit(0), F.lit(GRID - 1)),
-        lambda i: F.exp(-0.5 * F.pow((_grid_value(axis, i) - F.col(value_col)) / F.lit(h), 2))
+        F.sequence(F.lit(0), F.lit(grid - 1)),
+        lambda i: F.exp(-0.5 * F.pow((_grid_value(axis, i, grid) - F.col(value_col)) / F.lit(h), 2))
         * F.lit(_INV_SQRT_2PI))
 
 
-def joint_density(cells: DataFrame) -> DataFrame:
+def joint_density(cells: DataFrame, grid: int = GRID, weight: str | None = None) -> DataFrame:
+    """The density at ``grid`` by ``grid`` points. Each cell counts once, or as
+    much as its column ``weight`` says; bandwidths and grid are the same for both."""
     spark = cells.sparkSession
     bw = bandwidths(cells)
     schema = "i INT, j INT, score DOUBLE, helpfulness_agreed DOUBLE, density DOUBLE"
     if bw is None:
         return spark.createDataFrame([], schema)
-    n, ax, ay = bw["n"], bw["x"], bw["y"]
+    ax, ay = bw["x"], bw["y"]
+    points = _points(cells, weight)
+    n = points.agg(F.sum("weight")).first()[0] if weight else bw["n"]
     # Sum the y-kernel rows per distinct x: (x, j, sum_k phi_y).
-    by_x = (_points(cells)
-            .select("x", F.posexplode(_kernel_values("y", ay)).alias("j", "ky"))
-            .groupBy("x", "j").agg(F.sum("ky").alias("sy")))
+    by_x = (points
+            .select("x", "weight", F.posexplode(_kernel_values("y", ay, grid)).alias("j", "ky"))
+            .groupBy("x", "j").agg(F.sum(F.col("ky") * F.col("weight")).alias("sy")))
     # Expand each (x, j) over the x grid and sum per (i, j).
     joint = (by_x
-             .select("j", "sy", F.posexplode(_kernel_values("x", ax)).alias("i", "kx"))
+             .select("j", "sy", F.posexplode(_kernel_values("x", ax, grid)).alias("i", "kx"))
              .groupBy("i", "j").agg(F.sum(F.col("kx") * F.col("sy")).alias("s")))
     norm = 1.0 / (n * ax["h"] * ay["h"])
     return joint.select(
         F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"),
-        _grid_value(ax, F.col("i")).alias("score"),
-        _grid_value(ay, F.col("j")).alias("helpfulness_agreed"),
+        _grid_value(ax, F.col("i"), grid).alias("score"),
+        _grid_value(ay, F.col("j"), grid).alias("helpfulness_agreed"),
         (F.col("s") * F.lit(norm)).alias("density"))
 
 
-def marginal_density(cells: DataFrame) -> DataFrame:
+def marginal_density(cells: DataFrame, grid: int = GRID, weight: str | None = None) -> DataFrame:
+    """The density of either coordinate alone, with ``grid`` and ``weight`` as in ``joint_density``."""
     spark = cells.sparkSession
     bw = bandwidths(cells)
     schema = "axis STRING, i INT, value DOUBLE, density DOUBLE"
     if bw is None:
         return spark.createDataFrame([], schema)
-    n = bw["n"]
+    points = _points(cells, weight)
+    n = points.agg(F.sum("weight")).first()[0] if weight else bw["n"]
     parts = []
     for name, col, axis in (("score", "x", bw["x"]), ("helpfulness_agreed", "y", bw["y"])):
-        curve = (_points(cells)
-                 .select(F.posexplode(_kernel_values(col, axis)).alias("i", "k"))
-                 .groupBy("i").agg(F.sum("k").alias("s")))
+        curve = (points
+                 .select("weight", F.posexplode(_kernel_values(col, axis, grid)).alias("i", "k"))
+                 .groupBy("i").agg(F.sum(F.col("k") * F.col("weight")).alias("s")))
         parts.append(curve.select(
             F.lit(name).alias("axis"), F.col("i").cast("int").alias("i"),
-            _grid_value(axis, F.col("i")).alias("value"),
+            _grid_value(axis, F.col("i"), grid).alias("value"),
             (F.col("s") / F.lit(n * axis["h"])).alias("density")))
     return parts[0].unionByName(parts[1])
 
@@ -147,6 +154,15 @@ FROM g gi, g gj, pts p
 GROUP BY gi.i, gj.i, gi.gx, gj.gy, gi.n, gi.hx, gi.hy
 """
 
+REVIEW_DENSITY_SQL = _DENSITY_INPUTS_SQL + """
+, c AS (SELECT CAST(score AS DOUBLE) AS x, CAST(helpfulness_agreed AS DOUBLE) AS y, count(*) AS c FROM titled
+        WHERE score IS NOT NULL AND NOT isnan(score) AND helpfulness_agreed IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(gi.i AS INTEGER) AS i, CAST(gj.i AS INTEGER) AS j, gi.gx AS score, gj.gy AS helpfulness_agreed,
+       sum(c.c * exp(-0.5 * pow((gi.gx - c.x) / gi.hx, 2)) * exp(-0.5 * pow((gj.gy - c.y) / gi.hy, 2)))
+         / (2 * pi()) / ((SELECT sum(c) FROM c) * gi.hx * gi.hy) AS density
+FROM g gi, g gj, c GROUP BY gi.i, gj.i, gi.gx, gj.gy, gi.hx, gi.hy
+"""
+
 MARGINAL_DENSITY_SQL = _DENSITY_INPUTS_SQL + """
 SELECT 'score' AS axis, CAST(g.i AS INTEGER) AS i, g.gx AS value,
        sum(exp(-0.5 * pow((g.gx - p.x) / g.hx, 2))) / sqrt(2 * pi()) / (g.n * g.hx) AS density

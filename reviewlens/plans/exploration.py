@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import catalog as cat
-from reviewlens.operators import density, explore, profiles
+from reviewlens.operators import density, explore, networks, profiles
 from reviewlens.session import checkpoint_root
 from reviewlens.sources import tables
 
@@ -51,6 +51,19 @@ def score_helpfulness_marginal_density(spark, tables_dir):
     return density.marginal_density(_cells(spark, tables_dir))
 
 
+def score_helpfulness_review_density(spark, tables_dir):
+    """The joint density with every review counted, not every distinct cell."""
+    return density.joint_density(_cells(spark, tables_dir), weight="count")
+
+
+def copurchase_importance(spark, tables_dir):
+    return networks.copurchase_importance(tables.products(spark, tables_dir))
+
+
+def also_reviewed_products(spark, tables_dir):
+    return networks.also_reviewed(tables.reviews(spark, tables_dir))
+
+
 def score_year_counts(spark, tables_dir):
     return explore.score_year_counts(_titled(spark, tables_dir))
 

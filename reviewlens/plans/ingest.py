@@ -3,6 +3,8 @@ line-level views and validation reports of the dumps."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +111,25 @@ def stage_product_dump_json(spark, tables_dir):
                               scratch_path(spark, "staged-products"))
 
 
+def describe_tables(found: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: all rows, and those whose value is not null."""
+    parts = []
+    for name, table in found.items():
+        columns = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.count(c).alias("filled"))
+                   for i, c in enumerate(table.columns, 1)]
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), F.array(*columns).alias("columns"))
+        parts.append(counts.select(F.lit(name).alias("table_name"), "row_count", F.explode("columns").alias("c")))
+    return reduce(DataFrame.union, parts).select("table_name", "c.position", "c.column_name", "row_count", "c.filled")
+
+
+def prepare_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type both staged deliveries, save them as the tables ``reviews`` and
+    ``products`` for later sessions, and report what these hold."""
+    reviews = prepare.prepare_reviews(tables.read_table(spark, tables_dir, "review_json_lines"))
+    products = prepare.prepare_products(tables.read_table(spark, tables_dir, "product_json_lines"))
+    return describe_tables({"reviews": tables.save_named(reviews, "reviews"), "products": tables.save_named(products, "products")})
+
+
 def prepare_reviews_from_staged(spark, tables_dir):
     values = tables.read_table(spark, tables_dir, "review_json_lines")
     return prepare_reviews_table(values, scratch_path(spark, "movie_reviews"))

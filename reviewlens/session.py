@@ -87,15 +87,31 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return [n for n in names if n[0] not in "._"]
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small text file that readers see whole or not at all. An
-    existing file stays as it is; returns whether this call made the file."""
-    hpath, fs = _hadoop_path(spark, path)
-    draft, _ = _hadoop_path(spark, f"{hpath.getParent()}/_{hpath.getName()}-{uuid.uuid4().hex[:12]}")
+def _draft(spark: SparkSession, path: str, text: str):
+    """A hidden file beside ``path`` with ``text``; the Hadoop paths of the draft and of ``path``."""
+    target, fs = _hadoop_path(spark, path)
+    draft, _ = _hadoop_path(spark, f"{target.getParent()}/_{target.getName()}-{uuid.uuid4().hex[:12]}")
     out = fs.create(draft)
     out.write(bytearray(text.encode()))
     out.close()
-    made = not fs.exists(hpath) and fs.rename(draft, hpath)
+    return draft, target, fs
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that readers see whole or not at all. An
+    existing file stays as it is; returns whether this call made the file."""
+    draft, target, fs = _draft(spark, path, text)
+    made = not fs.exists(target) and fs.rename(draft, target)
     if not made:
         fs.delete(draft, False)
     return bool(made)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step, in place of an earlier one."""
+    draft, target, _ = _draft(spark, path, text)
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(draft, target, options)
