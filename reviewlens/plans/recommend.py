@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.models import als, evaluate
+from reviewlens.models import als, evaluate, ranking
 from reviewlens.operators import explore, features, profiles
 from reviewlens.sources import tables
 
@@ -148,3 +148,41 @@ def als_rank_sweep(spark, tables_dir, ranks=(5, 10, 20)):
         rows.append((rank, float(reg), r["a"], r["w"]))
     split.unpersist()
     return spark.createDataFrame(rows, "rank INT, reg_param DOUBLE, test_rmse DOUBLE, test_rmse_warm DOUBLE")
+
+
+def _factors(model, rows: DataFrame, kind: str) -> DataFrame:
+    """The ids of ``rows`` with their factors in an ALS model."""
+    table = model.userFactors if kind == "user_id" else model.itemFactors
+    ids = rows.select(kind, F.col(f"{kind}_index").cast("int").alias("id")).distinct()
+    return ids.join(table, "id").select(kind, F.col("features").alias("factors"))
+
+
+def recommend_unseen_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The whole recommendation job: tune ALS on the training side, fit it on all
+    ratings, and give every user the best products they have not reviewed."""
+    split = _split(spark, tables_dir)
+    model = als.fit_als(split, reg=als.best_reg(als.tune_als(split.where(F.col("side") == "train"))))
+    seen = tables.reviews(spark, tables_dir).select("user_id", "product_id").dropna().distinct()
+    best = ranking.top_unseen(_factors(model, split, "user_id"), _factors(model, split, "product_id"), seen, k).checkpoint()
+    split.unpersist()
+    titles = tables.products(spark, tables_dir).groupBy("product_id").agg(F.min("title").alias("title"))
+    return best.join(titles, "product_id", "left").select("user_id", "position", "product_id", "title", "prediction")
+
+
+def recommendation_ranking_quality(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How many of ``k`` recommended products users went on to review, by ALS and by popularity."""
+    split = _split(spark, tables_dir)
+    train, test = (split.where(F.col("side") == side) for side in ("train", "test"))
+    pairs, counts = train.select("user_id", "product_id").distinct(), train.groupBy("product_id").count()
+    relevant = (test.select("user_id", "product_id").distinct().join(pairs, ["user_id", "product_id"], "left_anti")
+                .join(counts, "product_id", "left_semi").join(pairs, "user_id", "left_semi").persist())
+    users = relevant.select("user_id").distinct()
+    model = als.fit_als(train, reg=als.best_reg(als.tune_als(train)))
+    asked = pairs.join(users, "user_id", "left_semi")
+    lists = {"popular": ranking.popular_unseen(asked, counts, k),
+             "als": ranking.top_unseen(_factors(model, train.join(users, "user_id", "left_semi"), "user_id"),
+                                       _factors(model, train, "product_id"), asked, k)}
+    result = ranking.ranking_quality(relevant, lists, k).checkpoint()
+    relevant.unpersist()
+    split.unpersist()
+    return result
