@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import catalog as cat
-from reviewlens.operators import density, explore, networks, profiles
+from reviewlens.operators import density, editions, explore, networks, profiles
 from reviewlens.session import checkpoint_root
 from reviewlens.sources import tables
 
@@ -60,6 +60,10 @@ def copurchase_importance(spark, tables_dir):
     return networks.copurchase_importance(tables.products(spark, tables_dir))
 
 
+def movie_edition_reviews(spark, tables_dir):
+    return editions.edition_reviews(tables.reviews(spark, tables_dir), tables.products(spark, tables_dir))
+
+
 def also_reviewed_products(spark, tables_dir):
     return networks.also_reviewed(tables.reviews(spark, tables_dir))
 
