@@ -32,8 +32,9 @@ def prepare_reviews(values: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def integral_long(text: Column) -> Column:
     """A JSON number's text to bigint when it is integral (``5``, ``5.0`` or ``5e2``), else null."""
-    number = text.try_cast("double")
-    exact = text.rlike("[eE]") & (number == F.floor(number)) & (F.abs(number) < float(1 << 53))
+    # With an exponent, the decimal keeps large values whole and the double keeps tiny fractions.
+    number, rough = text.try_cast("decimal(38,18)"), text.try_cast("double")
+    exact = text.rlike("[eE]") & (number == F.floor(number)) & (rough == F.floor(rough))
     return (F.when(is_integer_text(text), parse_long(text))
             .when(text.rlike(r"^-?\d+\.0+$"), parse_long(F.substring_index(text, ".", 1)))
             .when(exact, number.try_cast("bigint")))

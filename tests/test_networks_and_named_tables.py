@@ -97,6 +97,6 @@ def test_named_tables_outlive_the_session(spark, sf0001):
 
 
 def test_only_integral_numbers_become_integers(spark):
-    values = ["5", "5.0", "5.0000001", "4e-7", "5e2", "1.5E1", "-3.00", "9007199254740993.0", "1.5", "x", None]
+    values = ["5", "5.0", "5.0000001", "4e-19", "5e2", "1.5E1", "-3.00", "9007199254740993.0", "1.5", "x", None]
     rows = spark.createDataFrame([(v,) for v in values], "v string").select(prepare.integral_long(F.col("v"))).collect()
     assert [r[0] for r in rows] == [5, 5, None, None, 500, 15, -3, 9007199254740993, None, None, None]
