@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import last_per_key
+from reviewlens.functions.arrays import last_per_key, source_lines
 from reviewlens.functions.scalar import is_integer_text, parse_long, strip_non_ascii, strip_ws
 from reviewlens.operators.framing import assign_records
 from reviewlens.schemas import PRODUCT_COLUMNS
@@ -34,9 +34,9 @@ def _tokens(s: Column) -> Column:
     return F.split(s, r"[ \t\n\x0B\f\r]+")
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame, clean=strip_non_ascii) -> DataFrame:
     """Line table to ``(dump_file, record, id, line_no, kind, s, key, value, tokens)``
-    for the lines inside records."""
+    for the lines inside records, with values passed through ``clean``."""
     s = strip_ws(F.col("line"))
     colon = F.instr(s, ":")
     kind = (F.when(s.startswith("Id"), "id")
@@ -45,7 +45,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
             .when(s.startswith("|"), "path")
             .when(colon > 0, "attr")
             .otherwise("other"))
-    rest = strip_non_ascii(strip_ws(F.expr("substring(_s, _colon + 2)")))
+    rest = clean(strip_ws(F.expr("substring(_s, _colon + 2)")))
     base = lines.select("dump_file", "line_no", s.alias("_s"), colon.alias("_colon"),
                         kind.alias("kind"))
     start = F.when(F.col("kind") == "id", F.struct(F.col("line_no").alias("start_line"),
@@ -73,11 +73,12 @@ def _ordered(kind: str, value: Column) -> Column:
     return F.when(F.size(items) > 0, F.transform(items, lambda x: x["v"]))
 
 
-def product_records(lines: DataFrame) -> DataFrame:
+def product_records(lines: DataFrame, clean=strip_non_ascii, places: dict[str, str] | None = None) -> DataFrame:
     """One row per product block: ``dump_file, record, id, attributes`` (map of
     the colon-rule keys, ``Total items`` and ``reviews`` excluded), ``similar_items``,
-    ``categories`` and ``reviews``. One aggregate per record (a single shuffle)."""
-    c = classified_lines(lines)
+    ``categories``, ``reviews`` and, for the attributes in ``places``,
+    ``source_lines``. One aggregate per record (a single shuffle)."""
+    c = classified_lines(lines, clean)
     is_attr = (F.col("kind") == "attr") & ~F.col("key").isin(*IGNORED_KEYS)
     similar = F.slice(F.col("tokens"), 3, 1 << 30)
     return c.groupBy("dump_file", "record").agg(
@@ -85,7 +86,7 @@ def product_records(lines: DataFrame) -> DataFrame:
         last_per_key(F.collect_list(F.when(is_attr, F.struct("line_no", "key", "value")))).alias("attributes"),
         F.max_by(similar, F.when(F.col("kind") == "similar", F.col("line_no"))).alias("similar_items"),
         _ordered("path", F.col("s")).alias("categories"),
-        _ordered("review", _embedded_review(F.col("tokens"))).alias("reviews"))
+        _ordered("review", _embedded_review(F.col("tokens"))).alias("reviews"), *source_lines(places))
 
 
 def type_product_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

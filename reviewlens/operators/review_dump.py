@@ -18,15 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.arrays import last_per_key
+from reviewlens.functions.arrays import last_per_key, source_lines
 from reviewlens.functions.scalar import (epoch_to_timestamp, parse_float, split_helpfulness,
                                          strip_non_ascii, strip_ws)
 from reviewlens.operators.framing import assign_records
 from reviewlens.schemas import REVIEW_COLUMNS, REVIEW_DUMP_KEYS
 
 
-def review_fields(lines: DataFrame) -> DataFrame:
-    """One row per field line: ``(dump_file, record, line_no, key, value)``.
+def review_fields(lines: DataFrame, clean=strip_non_ascii) -> DataFrame:
+    """One row per field line: ``(dump_file, record, line_no, key, value)``,
+    with values passed through ``clean``.
 
     ``record`` is the line number of the line that opened the record's run
     (0 for a run at the start of the file).
@@ -39,17 +40,18 @@ def review_fields(lines: DataFrame) -> DataFrame:
     return framed.where(F.col("_colon") > 0).select(
         "dump_file", "record", "line_no",
         F.expr("substring(_s, 1, _colon - 1)").alias("key"),
-        strip_non_ascii(F.expr("substring(_s, _colon + 2)")).alias("value"))
+        clean(F.expr("substring(_s, _colon + 2)")).alias("value"))
 
 
 def _last(key: str):
     return F.max_by(F.col("value"), F.when(F.col("key") == key, F.col("line_no")))
 
 
-def raw_review_records(lines: DataFrame) -> DataFrame:
-    """One row per record with the eight dump keys as string columns (null when absent)."""
-    return (review_fields(lines).groupBy("dump_file", "record")
-            .agg(*[_last(k).alias(name) for name, k in REVIEW_DUMP_KEYS.items()]))
+def raw_review_records(lines: DataFrame, clean=strip_non_ascii, places: dict[str, str] | None = None) -> DataFrame:
+    """One row per record with the eight dump keys as string columns (null when
+    absent) and, for the keys in ``places``, ``source_lines``."""
+    return (review_fields(lines, clean).groupBy("dump_file", "record")
+            .agg(*[_last(k).alias(name) for name, k in REVIEW_DUMP_KEYS.items()], *source_lines(places)))
 
 
 def type_review_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

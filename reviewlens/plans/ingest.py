@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import framing, prepare, product_dump, review_dump
+from reviewlens.operators import framing, original_text, prepare, product_dump, review_dump
+from reviewlens.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 from reviewlens.session import scratch_path
 from reviewlens.sources import dump_text, tables
 
@@ -138,3 +139,17 @@ def prepare_reviews_from_staged(spark, tables_dir):
 def prepare_products_from_staged(spark, tables_dir):
     values = tables.read_table(spark, tables_dir, "product_json_lines")
     return prepare_products_table(values, scratch_path(spark, "product_catalog"))
+
+
+def ingest_original_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save both dumps as the tables ``original_reviews`` and ``original_products``
+    with names, titles and texts in any language kept whole, and report every
+    value that the ASCII tables hold without some of its characters."""
+    reports = []
+    for dump, parsed, columns, texts in (
+            ("review", original_text.original_reviews(_review_lines(spark, tables_dir)), REVIEW_COLUMNS, original_text.REVIEW_TEXT),
+            ("product", original_text.original_products(_product_lines(spark, tables_dir)), PRODUCT_COLUMNS, original_text.PRODUCT_TEXT)):
+        parsed = tables.save_table(parsed, scratch_path(spark, f"original-{dump}s"))
+        tables.save_named(parsed.select(*columns), f"original_{dump}s")
+        reports.append(original_text.damaged_values(parsed, dump, texts))
+    return reports[0].unionByName(reports[1])
