@@ -3,7 +3,7 @@ links, top-level categories and titles shared by several products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,28 @@ def category_depth_counts(products: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("paths"), F.countDistinct("product_id").alias("products")))
 
 
+def path_ancestors(path: Column) -> Column:
+    """A category path and every beginning of it that ends before a ``|``, the empty one left out."""
+    levels = F.split(path, r"\|", -1)
+    beginnings = F.transform(levels, lambda _, i: F.array_join(F.slice(levels, F.lit(1), i + 1), "|"))
+    return F.filter(beginnings, lambda p: p != "")
+
+
+def category_tree_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Products, reviews and mean score of every category at every level.
+
+    Reviews are summed per product before they meet the categories, so neither
+    a popular product nor a top category gathers review rows in one task.
+    """
+    members = (products.select("product_id", F.explode("categories").alias("path"))
+               .select("product_id", F.explode(path_ancestors(F.col("path"))).alias("category")).distinct())
+    score = F.when(~F.isnan("score"), F.col("score").cast("double"))
+    reviewed = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.count(score).alias("scored"), F.sum(score).alias("total"))
+    return members.join(reviewed, "product_id", "left").groupBy("category").agg(
+        F.count("product_id").alias("products"), F.coalesce(F.sum("n"), F.lit(0)).alias("review_count"),
+        (F.sum("total") / F.nullif(F.sum("scored"), F.lit(0))).alias("mean_score"))
+
+
 def reviewer_catalog_overlap(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per product group: embedded catalog reviews written by customers who
     also wrote movie reviews, and the number of such customers.
@@ -143,3 +165,13 @@ SELECT product_group, count(DISTINCT customer_id) AS reviewers, count(*) AS embe
 FROM e WHERE customer_id IN (SELECT user_id FROM movie_reviews WHERE user_id IS NOT NULL)
 GROUP BY product_group
 """
+
+CATEGORY_TREE_REVIEWS_SQL = """
+WITH p AS (SELECT DISTINCT product_id, unnest(categories) AS path FROM product_catalog),
+c AS (SELECT DISTINCT product_id, path[1:i - 1] AS category
+      FROM (SELECT product_id, path, unnest(range(1, length(path) + 2)) AS i FROM p)
+      WHERE (i = length(path) + 1 OR path[i] = '|') AND i > 1),
+r AS (SELECT product_id, CASE WHEN NOT isnan(score) THEN CAST(score AS DOUBLE) END AS score, 1 AS n FROM movie_reviews)
+SELECT category, count(DISTINCT c.product_id) AS products, CAST(count(n) AS BIGINT) AS review_count, avg(score) AS mean_score
+FROM c LEFT JOIN r ON r.product_id = c.product_id GROUP BY category
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import catalog as cat
-from reviewlens.operators import density, editions, explore, networks, profiles
+from reviewlens.operators import density, editions, explore, history, keywords, networks, profiles
 from reviewlens.session import checkpoint_root
 from reviewlens.sources import tables
 
@@ -145,6 +145,18 @@ def category_depth_counts(spark, tables_dir):
     return cat.category_depth_counts(tables.products(spark, tables_dir))
 
 
+def category_tree_reviews(spark, tables_dir):
+    return cat.category_tree_reviews(tables.products(spark, tables_dir), tables.reviews(spark, tables_dir))
+
+
+def product_review_keywords(spark, tables_dir):
+    return keywords.product_keywords(tables.reviews(spark, tables_dir))
+
+
+def rating_history_features(spark, tables_dir):
+    return history.rating_history(tables.reviews(spark, tables_dir))
+
+
 def review_length_by_score(spark, tables_dir):
     return explore.review_length_by_score(_titled(spark, tables_dir))
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import framing, original_text, prepare, product_dump, review_dump
+from reviewlens.operators import deliveries, framing, original_text, prepare, product_dump, review_dump
 from reviewlens.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 from reviewlens.session import scratch_path
 from reviewlens.sources import dump_text, tables
@@ -153,3 +153,12 @@ def ingest_original_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.save_named(parsed.select(*columns), f"original_{dump}s")
         reports.append(original_text.damaged_values(parsed, dump, texts))
     return reports[0].unionByName(reports[1])
+
+
+def merge_review_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a staged delivery into the stored reviews, save the result as the
+    table ``merged_reviews`` and report every delivered review."""
+    delivery = prepare.prepare_reviews(tables.read_table(spark, tables_dir, "review_json_lines"))
+    merged, report = deliveries.merge_delivery(tables.reviews(spark, tables_dir), delivery)
+    tables.save_named(merged, "merged_reviews")
+    return report
