@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import apart_from, join_spans, match_spans, stored
+from reviewlens.llm.common import PART, apart_from, bind, collect_along, in_parts, join_spans, match_spans, stored
 from reviewlens.sources.tables import read_table
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -164,20 +164,32 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets."""
-    def step(acc, span):
-        ahead = F.substring(text, (acc["at"] + 1).cast("int"), (span["start"] - acc["at"]).cast("int"))
-        mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        masked = F.struct(span["end"].alias("at"), F.concat(acc["parts"], F.array(ahead, mask)).alias("parts"))
-        return F.when(span["start"] >= acc["at"], masked).otherwise(
-            F.struct(F.greatest(span["end"], acc["at"]).alias("at"), acc["parts"].alias("parts")))
-
-    def finish(acc):
-        rest = F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))
-        return F.array_join(F.concat(acc["parts"], F.array(rest)), "")
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) > 0, F.aggregate(F.sort_array(spans), start, step, finish)).otherwise(text)
+    """``text`` with every span replaced by its kind in brackets; of overlapping
+    spans the first counts, and the others' text goes with it if they start
+    inside it."""
+    def apart(at, span):
+        cut = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(cut)).otherwise(F.array(
+            F.struct(at.alias("start"), F.greatest(at, span["end"]).alias("end"), F.lit("").alias("kind"))))
+
+    def between(whole, start, end):
+        return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def masked(cuts: Column) -> Column:
+        # A part's stretch of text is taken out first, as every look-up counts characters from the start.
+        def part(some, i):
+            begin = F.when(i > 0, F.get(cuts, i * PART - 1)["end"]).otherwise(F.lit(0).cast("long"))
+            stretch = F.struct(begin.alias("begin"), between(text, begin, F.element_at(some, -1)["end"]).alias("text"))
+            return bind(stretch, lambda s: F.array_join(F.transform(some, lambda cut, j: F.concat(
+                between(s["text"], F.when(j > 0, F.get(some, j - 1)["end"]).otherwise(s["begin"]) - s["begin"], cut["start"] - s["begin"]),
+                F.when(cut["kind"] == "", "").otherwise(F.concat(F.lit("["), F.upper(cut["kind"]), F.lit("]"))))), ""))
+
+        rest = between(text, F.element_at(cuts, -1)["end"], F.length(text))
+        return F.concat(F.array_join(F.transform(in_parts(cuts), part), ""), rest)
+
+    cuts = bind(F.sort_array(spans), lambda items: collect_along(
+        items, F.lit(0).cast("long"), "array<struct<start:bigint,end:bigint,kind:string>>", apart))
+    return F.when(F.size(spans) > 0, bind(cuts, masked)).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
