@@ -65,8 +65,9 @@ def collect_along(items: Column, start: Column, kind: str, step) -> Column:
 
     def part(acc, some):
         begin = F.struct(acc["state"].alias("state"), F.array().cast(kind).alias("found"))
-        return bind(F.aggregate(some, begin, one), lambda done: F.struct(
-            done["state"].alias("state"), F.concat(acc["found"], F.array(done["found"])).alias("found")))
+        # Not bound, as that would copy all that was found so far for every part.
+        return F.aggregate(F.array(F.aggregate(some, begin, one)), acc, lambda before, done: F.struct(
+            done["state"].alias("state"), F.concat(before["found"], F.array(done["found"])).alias("found")))
 
     begin = F.struct(start.alias("state"), F.array().cast(f"array<{kind}>").alias("found"))
     return F.aggregate(in_parts(items), begin, part, lambda acc: F.flatten(acc["found"]))
