@@ -146,6 +146,20 @@ def test_near_copies_equal_brute_force(spark, nothing):
     assert near_copies.join_near_copies(nothing).count() == 0
 
 
+def test_near_copies_store_little_for_texts_without_copies(spark, monkeypatch):
+    tables, keep = {}, near_copies.stored
+
+    def stored(df, name):
+        tables[name] = keep(df, name)
+        return tables[name]
+    monkeypatch.setattr(near_copies, "stored", stored)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(204))) for i in range(100)], "doc_id long, text string")
+    assert near_copies.join_near_copies(docs).where("doc_id = component_id").count() == 100
+    size = sum(t.agg(F.sum(F.length(c))).first()[0] or 0 for n, t in tables.items() if n != "profiles"
+               for c, kind in t.dtypes if kind == "binary")
+    assert size < 100 * 51  # each text has 51 rare shingles, which no other text has
+
+
 def test_marked_rows_lose_no_key(spark):
     rows = spark.range(-50_000, 50_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key").union(spark.createDataFrame([(k,) for k in (0, -1, 2**63 - 1, -2**63)], "key long"))
