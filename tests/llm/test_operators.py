@@ -160,6 +160,16 @@ def test_near_copies_store_little_for_texts_without_copies(spark, monkeypatch):
     assert size < 100 * 51  # each text has 51 rare shingles, which no other text has
 
 
+def test_only_rows_with_copies_are_moved_to_drop_copies(spark):
+    docs = spark.createDataFrame([(i, f"alone {i}") for i in range(50)] + [(50, "a b"), (51, "A b"), (51, "A b"), (52, None), (52, None)],
+                                 "doc_id long, text string")
+    kept = near_copies.drop_near_copies(docs)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [*range(51), 52]
+    # Rows without copies reach the result by a branch without a shuffle.
+    plan = kept._jdf.queryExecution().optimizedPlan().children()
+    assert plan.size() == 2 and "Join" not in plan.apply(0).toString()
+
+
 def test_marked_rows_lose_no_key(spark):
     rows = spark.range(-50_000, 50_000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 100 = 0").select("key").union(spark.createDataFrame([(k,) for k in (0, -1, 2**63 - 1, -2**63)], "key long"))
