@@ -149,6 +149,21 @@ def test_sampler_resumes_exactly_and_ignores_partitioning_and_companions(spark,
     assert rmse[7] < split.where("side = 'test'").toPandas()["score"].std()
 
 
+def test_joined_coefficients_draw_the_same_and_rows_lie_by_feature(spark, small_design, tmp_path, monkeypatch):
+    _, design = small_design
+    travelling = bayes_fm.BayesianFM(spark, design, str(tmp_path / "a"), models(2), seed=9)
+    travelling.advance(3)
+    monkeypatch.setattr(bayes_fm, "BROADCAST_BYTES", 0)
+    joined = bayes_fm.BayesianFM(spark, design, str(tmp_path / "b"), models(2), seed=9)
+    joined.advance(3)
+    a, b = (run.predictions().toPandas().sort_values("row_id")["prediction"].to_numpy() for run in (travelling, joined))
+    assert len(a) and np.allclose(a, b, rtol=1e-9, atol=1e-12)
+    for f in factorization.BASE_FIELDS:
+        found = [r[0] for r in travelling._trains[f].select(f"j_{f}").collect()]
+        runs = 1 + sum(x != y for x, y in zip(found, found[1:]))
+        assert runs <= len(set(found)) + travelling._trains[f].rdd.getNumPartitions()
+
+
 def test_two_runs_started_at_once_agree(spark, small_design, tmp_path):
     _, design = small_design
     with ThreadPoolExecutor(2) as pool:
