@@ -164,6 +164,15 @@ def test_joined_coefficients_draw_the_same_and_rows_lie_by_feature(spark, small_
         assert runs <= len(set(found)) + travelling._trains[f].rdd.getNumPartitions()
 
 
+def test_every_step_deals_its_rows_to_all_cores(spark, small_design, tmp_path, monkeypatch):
+    monkeypatch.setattr(bayes_fm, "LEAST_ROWS", 20, raising=False)
+    fm = bayes_fm.BayesianFM(spark, small_design[1], str(tmp_path / "a"), models(2), seed=9)
+    fm.advance(2)
+    assert all(rows.getNumPartitions() > 1 for rows in fm._packed.values())
+    saved = spark.read.schema("errors ARRAY<DOUBLE>").parquet(f"{fm.run_dir}/{fm._saved(2)[0]['state']}")
+    assert saved.where("errors IS NOT NULL").count() > 1
+
+
 def test_two_runs_started_at_once_agree(spark, small_design, tmp_path):
     _, design = small_design
     with ThreadPoolExecutor(2) as pool:
