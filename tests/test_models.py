@@ -122,6 +122,25 @@ def test_partial_sums_match_numpy():
     assert width == 9 + 3 + 2
 
 
+def test_many_coefficients_are_drawn_side_by_side():
+    rng = np.random.default_rng(2)
+    h, right, noise = rng.normal(size=(7, 9, 3)), rng.normal(size=(3, 7)), rng.normal(size=(3, 7))
+    precisions = np.swapaxes(h, 1, 2) @ h + np.eye(3)
+    found = bayes_fm.draw_normal(np.ascontiguousarray(np.moveaxis(precisions, 0, 2)), right, noise)
+    for i, a in enumerate(precisions):
+        expected = np.linalg.solve(a, right[:, i]) + np.linalg.solve(np.linalg.cholesky(a).T, noise[:, i])
+        assert np.allclose(found[:, i], expected, rtol=1e-10)
+
+
+def test_drawing_starts_no_more_tasks_than_cores_for_medium_vocabularies(spark, small_design, tmp_path):
+    fm = bayes_fm.BayesianFM(spark, small_design[1], str(tmp_path / "a"), models(2, 3, 4), seed=9)
+    fm.advance(1)
+    fm._sizes["user_id"] = 100_000  # about 54 MB of sums
+    assert fm._draw_tasks(["user_id"]) == max(4, spark.sparkContext.defaultParallelism)
+    fm._sizes["user_id"] = 10_000_000
+    assert fm._draw_tasks(["user_id"]) > 200
+
+
 def test_sampler_resumes_exactly_and_ignores_partitioning_and_companions(spark, small_design, tmp_path):
     split, design = small_design
     whole = bayes_fm.BayesianFM(spark, design, str(tmp_path / "a"), models(2), seed=9)
